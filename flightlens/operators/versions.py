@@ -20,21 +20,26 @@ VERSION_KEY = ("airport", "feed", "fa_flight_id")
 VERSION_ORDER = ("fetched_at", "fetch_seq")
 
 
-def distinct_versions(records: DataFrame, unique: Sequence[str] = ("fetch_seq",)) -> DataFrame:
-    """Drop whole-row copies (rows equal in ``unique`` are copies of one landing)."""
-    return records.dropDuplicates(list(unique))
+def distinct_versions(records: DataFrame) -> DataFrame:
+    """Drop whole-row copies of one landing.
+
+    Rows equal in ``fetch_seq`` are whole-row copies, so the distinct rows of
+    any projection that includes ``fetch_seq`` are one per landing.  ``distinct``
+    plans a hash aggregate with map-side combine and no sort.
+    """
+    return records.distinct()
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str],
-                   id_col: str = "fa_flight_id", unique: Sequence[str] = ("fetch_seq",)) -> DataFrame:
-    """Keep the row with the greatest ``order`` per ``key``; rows with a null ``id_col`` are all kept
-    (once per ``unique``).
+                   id_col: str = "fa_flight_id") -> DataFrame:
+    """Keep the row with the greatest ``order`` per ``key``; rows with a null ``id_col`` are all
+    kept, whole-row copies once.
 
     Keyed rows are reduced with ``max_by`` in a grouped aggregate, which
     combines map-side before the shuffle: a flight (or a hub) with very many
     versions costs one row per map task, not one task holding them all.  The
-    null-id rows share no key, so they are deduplicated on ``unique`` instead
-    of being funnelled into one group.
+    null-id rows share no key, so they are only freed of copies (``distinct``)
+    instead of being funnelled into one group.
     """
     key = list(key)
     values = [c for c in df.columns if c not in key]
@@ -43,7 +48,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | s
              .groupBy(*key)
              .agg(F.max_by(F.struct(*values), order_struct).alias("_winner"))
              .select(*key, "_winner.*"))
-    loose = df.where(F.col(id_col).isNull()).dropDuplicates(list(unique))
+    loose = df.where(F.col(id_col).isNull()).distinct()
     return keyed.unionByName(loose).select(*df.columns)
 
 
@@ -93,4 +98,4 @@ def merge_page_records(old: DataFrame, new: DataFrame) -> DataFrame:
     tagged = (old.withColumn("source", F.lit("records"))
               .unionByName(new.withColumn("source", F.lit("pages"))))
     rank = F.struct("fetched_at", (F.col("source") == "pages").alias("from_pages"), "seq", "position")
-    return latest_per_key(tagged, VERSION_KEY, [rank], unique=("source", "seq", "position"))
+    return latest_per_key(tagged, VERSION_KEY, [rank])
