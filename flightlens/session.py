@@ -28,17 +28,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     machines cannot see a machine-local one.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if root:
-        if sc.getCheckpointDir() is None:
+        if current is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="flightlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="flightlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
