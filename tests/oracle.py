@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 from collections import Counter
 
@@ -21,6 +22,11 @@ def duckdb_connection(data_dir: str):
 
 
 def normalize(v):
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return "json:" + json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
