@@ -89,13 +89,15 @@ def merge_page_records(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge versions from landed pages into earlier versions.
 
     Both inputs carry ``airport, feed, fa_flight_id, fetched_at, seq, position``
-    and any payload columns; ``old`` rows have a null ``position``.  Per
+    and any payload columns; ``old`` rows from the record table have a null
+    ``position`` (an earlier merge result, carrying ``source``, works too).  Per
     (airport, feed, non-null id) the latest ``fetched_at`` wins; on a tie a
     page record beats an old row, then a larger ``seq`` and ``position`` win.
     Null-id versions are all kept, once per (source, seq, position), so
     merging the same pages again changes nothing.
     """
-    tagged = (old.withColumn("source", F.lit("records"))
-              .unionByName(new.withColumn("source", F.lit("pages"))))
+    if "source" not in old.columns:
+        old = old.withColumn("source", F.lit("records"))
+    tagged = old.unionByName(new.withColumn("source", F.lit("pages")))
     rank = F.struct("fetched_at", (F.col("source") == "pages").alias("from_pages"), "seq", "position")
     return latest_per_key(tagged, VERSION_KEY, [rank])

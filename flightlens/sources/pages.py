@@ -47,7 +47,12 @@ def feed_list(feed: Column | str = "feed", body: Column | str = "body") -> Colum
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of every valid page: page columns, ``position`` and ``record`` text."""
-    valid = distinct_pages(pages).where(is_valid_page())
+    return records_of(distinct_pages(pages))
+
+
+def records_of(pages: DataFrame) -> DataFrame:
+    """Records of already de-duplicated pages (works on streams too)."""
+    valid = pages.where(is_valid_page())
     return (valid.select("page_id", "page_seq", "airport", "feed", "fetched_at",
                          F.posexplode(feed_list()).alias("position", "record"))
             .withColumn("position", F.col("position").cast("int")))
