@@ -153,7 +153,7 @@ def history_rows(records: DataFrame, hubs: DataFrame, now: Instant, days: int =
         D.status_text("status").alias("status"),
         D.flag("cancelled").alias("cancelled"),
         D.flag("diverted").alias("diverted"),
-        "time_zone", "highlight_prefix")
+        "time_zone", "highlight_prefix", "effective_time")
     return df.withColumn("delay_minutes", T.minutes_between("actual", "scheduled"))
 
 

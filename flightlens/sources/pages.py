@@ -111,3 +111,22 @@ def flatten_records(records: DataFrame, keep=("page_id", "position", "airport",
             c = c[part]
         cols.append(c.alias(".".join(path)))
     return parsed.select(*keep, *cols)
+
+
+#: page records get landing numbers above any stored version landed at the
+#: same instant: page_id * PAGE_SEQ_STRIDE + position (pages hold far fewer
+#: records than the stride)
+PAGE_SEQ_STRIDE = 100_000
+
+
+def records_from_pages(pages: DataFrame) -> DataFrame:
+    """Records of valid pages shaped like the stored record table, so every record
+    operator runs on landed pages too; ``extra_fields`` keeps the whole record text."""
+    from flightlens.schemas import FLIGHT_RECORDS
+
+    p = parsed_records(pages)
+    seq = (F.col("page_id") * F.lit(PAGE_SEQ_STRIDE) + F.col("position")).alias("fetch_seq")
+    cols = [seq, "airport", "feed", "fetched_at",
+            *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS.fieldNames()],
+            F.col("record").alias("extra_fields")]
+    return p.select(*cols).select(*FLIGHT_RECORDS.fieldNames())
