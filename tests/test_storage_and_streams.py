@@ -96,3 +96,12 @@ def test_stream_feed_counts_count_replays_once(spark, sf001):
     from flightlens.plans.streams import STREAM_FEED_COUNTS_SQL
     from tests.oracle import duckdb_rows
     assert Counter(spark_rows(out)[1]) == Counter(duckdb_rows(sf001, STREAM_FEED_COUNTS_SQL)[1])
+
+
+def test_dimension_refresh_twice_leaves_shared_schema_alone(spark, sf0001):
+    from flightlens.plans import routes
+    from flightlens.schemas import AIRPORT_DIM
+    first = routes.airport_dim_refresh(spark, sf0001).count()
+    assert routes.airport_dim_refresh(spark, sf0001).count() == first
+    assert AIRPORT_DIM.fieldNames() == ["code", "latitude", "longitude"]
+    assert routes.hub_coordinates(spark, sf0001).columns == ["airport", "latitude", "longitude", "label"]
