@@ -1,4 +1,6 @@
-"""Hand-written cases for the column functions (small rows built here, edge cases included)."""
+"""Hand-written cases for the column functions (small rows built here, edge cases included).
+
+Idents, tails, codes and times below are made up for the test."""
 
 import datetime as dt
 

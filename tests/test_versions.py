@@ -1,4 +1,6 @@
-"""Latest-version rules, the balanced row numbering and the page merge."""
+"""Latest-version rules, the balanced row numbering and the page merge.
+
+Flight ids, hubs and statuses below are made up for the test."""
 
 import datetime as dt
 from collections import Counter
