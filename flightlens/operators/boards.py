@@ -135,8 +135,7 @@ def history_rows(records: DataFrame, hubs: DataFrame, now: Instant, days: int =
     prefix) are kept for ordering and display.
     """
     windows = trailing_windows(now, days, LIVE_FEEDS)
-    cols = ["ident", "registration", "aircraft_type", "status", "cancelled", "diverted",
-            "origin", "destination", *SIDE_FIELDS["arrival"], *SIDE_FIELDS["departure"]]
+    cols = ["ident", "registration", "aircraft_type", "status", "cancelled", "diverted", "origin", "destination"]
     df = windowed_latest(records, windows, cols)
     df = join_dimension(df, hubs.select("airport", "time_zone", "highlight_prefix"), "airport")
     cp = D.counterpart()
