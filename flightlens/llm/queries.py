@@ -100,6 +100,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of each document's toxic language, from 0 to 2."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     rows = labelled(docs, read(spark, data_dir, "labels"), "toxic")
-    words, odds = toxicity.telling_words(rows)
+    words, odds = toxicity.telling_stems(rows)
     model = toxicity.fit(toxicity.graded(rows, words, odds), words)
     return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "toxicity.severity", "toxicity.toxic")

@@ -123,10 +123,15 @@ def between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * shift + (ends - starts).astype(U64))
 
 
-def word_hashes(texts: pa.Array, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-case words (runs of ``member`` bytes) of all texts, and the n + 1 bounds of each text's."""
+def word_hashes(texts: pa.Array, member: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-case words (runs of ``member`` bytes) of all texts, and the n + 1 bounds of each text's.
+
+    With ``longest``, only so many bytes of each word's beginning count.
+    """
     data, offsets = utf8(texts)
     starts, ends = runs(member[data], offsets)
+    if longest:
+        ends = np.minimum(ends, starts + longest)
     return span_hashes(LOWER[data], starts, ends), np.searchsorted(starts, offsets)
 
 

@@ -1,11 +1,14 @@
-"""Toxicity as an ordered severity, by cumulative-link regression on words.
+"""Toxicity as an ordered severity, by cumulative-link regression on word stems.
 
-One weight per word is shared by all grades; ordered thresholds cut the sum of
-a text's weights into grades.  The result is the expected severity.
+A word counts by its first 5 and its first 8 bytes, so that inflected and
+compound forms share a weight.  One weight per stem is shared by all grades;
+ordered thresholds cut the sum of a text's weights into grades.  The result is
+the expected severity.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,32 +21,40 @@ from flightlens.llm import spans
 
 #: letters and everything outside ASCII make up words
 LETTERS = spans.byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
-#: words with a weight, and graded texts that the weights are fitted on
-WORDS, FIT_ROWS = 20_000, 20_000
+#: bytes of a word's beginning that count
+STEMS = (5, 8)
+#: stems with a weight, and graded texts that the weights are fitted on
+WORDS, FIT_ROWS = 4_000, 20_000
 
 
-def distinct_words(texts: pa.Array) -> Iterator[np.ndarray]:
+def stems(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Hashes of the distinct stems of each text, ascending."""
     for part in spans.slices(texts):
-        words, bounds = spans.word_hashes(part, LETTERS)
-        for own in np.split(words, bounds[1:-1]):
-            yield np.unique(own.view(np.int64))
+        short, long = (spans.word_hashes(part, LETTERS, size) for size in STEMS)
+        for start, end in itertools.pairwise(short[1].tolist()):
+            yield np.unique(np.concatenate([short[0][start:end], long[0][start:end]]).view(np.int64))
 
 
-def telling_words(labelled: DataFrame, limit: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (ascending) and log-odds of the ``limit`` words that tell most about ``toxic`` (0 or 1).
+def telling_stems(labelled: DataFrame, limit: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (ascending) and log-odds of the ``limit`` stems that tell most about ``toxic`` (0 or 1).
 
-    The words are counted over all labelled rows; those in fewer than five texts are left out.
+    The stems are counted over all labelled rows; those in fewer than five texts are left out.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def word_set(texts: pa.Array) -> pa.Array:
-        return pa.array((own for _, own in zip(range(len(texts)), distinct_words(texts))), pa.list_(pa.int64()),
-                        size=len(texts))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                found = [own for _, own in zip(range(len(part)), stems(part.column(0)))]
+                words, place = np.unique(np.concatenate(found), return_inverse=True)
+                toxic = np.repeat(part.column(1).to_numpy(), [len(own) for own in found])
+                sums = np.bincount(place, toxic, len(words)).astype(np.int64), np.bincount(place, minlength=len(words))
+                yield pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, sums)], names=["word", "bad", "all"])
 
     totals = labelled.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("rows")).first()
     toxic, clean = (totals.toxic or 0) + 1, totals.rows - (totals.toxic or 0) + 1
-    words = (labelled.select("toxic", F.explode(word_set("text")).alias("word")).groupBy("word")
-             .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).where(F.col("all") >= 5))
+    words = (labelled.select("text", "toxic").mapInArrow(count, "word bigint, bad bigint, all bigint").groupBy("word")
+             .agg(F.sum("bad").alias("bad"), F.sum("all").alias("all")).where(F.col("all") >= 5))
     odds = F.log((F.col("bad") + 0.5) / toxic) - F.log((F.col("all") - F.col("bad") + 0.5) / clean)
     words = words.withColumn("odds", odds).orderBy((F.abs("odds") * F.sqrt("all")).desc(), "word").limit(limit)
     found = words.select("word", "odds").toPandas().sort_values("word")
@@ -95,12 +106,12 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, size: int, levels: in
 def graded(labelled: DataFrame, words: np.ndarray, odds: np.ndarray, severe_from: int = 4,
            strong: float = 3.0) -> DataFrame:
     """Add ``grade`` where labels only say ``toxic`` or not: 0 clean, 1 toxic, 2 toxic with at least
-    ``severe_from`` different words whose log-odds are ``strong``."""
+    ``severe_from`` different stems whose log-odds are ``strong``."""
     signs = words[odds >= strong]
 
     @F.arrow_udf("int")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array((int(np.isin(own, signs).sum()) for _, own in zip(range(len(texts)), distinct_words(texts))),
+        return pa.array((int(np.isin(own, signs).sum()) for _, own in zip(range(len(texts)), stems(texts))),
                         pa.int32(), size=len(texts))
 
     severe = F.when(count("text") < severe_from, 1).otherwise(2)
@@ -116,7 +127,7 @@ def fit(rows: DataFrame, words: np.ndarray, levels: int = 3, fit_rows: int = FIT
     @F.arrow_udf("array<int>")
     def places(texts: pa.Array) -> pa.Array:
         own = (np.flatnonzero(np.isin(words, x, assume_unique=True))
-               for _, x in zip(range(len(texts)), distinct_words(texts)))
+               for _, x in zip(range(len(texts)), stems(texts)))
         return pa.array(own, pa.list_(pa.int32()), size=len(texts))
 
     chosen = (rows.where(F.col("grade").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
@@ -137,7 +148,7 @@ def score(df: DataFrame, model: Model, text: str = "text", to: str = "toxicity")
     @F.arrow_udf("struct<severity:double,toxic:boolean>")
     def judge(texts: pa.Array) -> pa.Array:
         own = np.array([[*(above := shipped.value.above(x))[:1], above.sum()]
-                        for _, x in zip(range(len(texts)), distinct_words(texts))]).reshape(-1, 2)
+                        for _, x in zip(range(len(texts)), stems(texts))]).reshape(-1, 2)
         return pa.StructArray.from_arrays([pa.array(own[:, 1]), pa.array(own[:, 0] >= 0.5)], names=["severity", "toxic"])
 
     return df.withColumn(to, judge(F.col(text)))

@@ -49,7 +49,7 @@ def test_few_or_no_labels(spark):
     assert {r.score for r in quality.score(texts, quality.fit(none)).collect()} == {0.5}
     one = spark.createDataFrame([(1, "good text", 1), (2, None, None)], "doc_id long, text string, label int")
     assert all(r.score > 0.5 for r in quality.score(texts, quality.fit(one)).collect())
-    words, odds = toxicity.telling_words(none.withColumnRenamed("label", "toxic"))
+    words, odds = toxicity.telling_stems(none.withColumnRenamed("label", "toxic"))
     model = toxicity.fit(none.withColumnRenamed("label", "grade"), words)
     assert len(odds) == 0 and not any(r.toxicity.toxic for r in toxicity.score(texts, model).collect())
     assert quality.score(texts.where("false"), quality.fit(none)).collect() == []
