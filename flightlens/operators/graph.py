@@ -7,6 +7,8 @@ round, so lineage stays short and a lost executor recomputes one round only.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,34 +36,48 @@ def route_edges(records: DataFrame) -> DataFrame:
     return e.where(_valid("src") & _valid("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _stars(pairs: DataFrame) -> DataFrame:
+    """One large-star and one small-star step: hang neighbours under smaller ones.
+
+    ``pairs`` links each node ``hi`` to a smaller node ``lo``.  The first step hangs a node's larger
+    neighbours under its smallest neighbour, the second one its smaller neighbours.  Both keep what is
+    connected connected.
+    """
+    both = pairs.unionByName(pairs.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    least = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("root"))
+    large = (both.join(least, "hi").where(F.col("lo") > F.col("hi"))
+             .select(F.col("lo").alias("hi"), F.col("root").alias("lo")).distinct())
+    least = large.groupBy("hi").agg(F.min("lo").alias("root"))
+    under = large.join(least, "hi").where(F.col("lo") != F.col("root")).select(F.col("lo").alias("hi"), "root")
+    return under.unionByName(least).withColumnRenamed("root", "lo").distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``component`` of each node: the smallest node code connected to it (itself included).
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
+    ``nodes`` has a column ``code``, ``edges`` the columns ``a`` and ``b`` of any type that can be
+    ordered.  Alternating star steps shorten every path by a constant factor each round, so the
+    rounds grow with the logarithm of the longest path; they go on until nothing changes.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select(F.col("code"), F.col("code").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both.a == labels.code).select(F.col("b").alias("code"), "component")
-        new = (labels.unionByName(offers).groupBy("code").agg(F.min("component").alias("component"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("component", "old"), "code") \
-            .where(F.col("component") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    checkpoint_root(nodes.sparkSession)
+    pairs = (edges.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct().checkpoint())
+    seen = None
+    while True:
+        state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")), F.bit_xor(F.xxhash64("lo", "hi"))).first()
+        if state == seen:
             break
-    return labels
+        seen = state
+        pairs = _stars(pairs).checkpoint()
+    return (nodes.select("code").distinct().join(pairs, F.col("code") == F.col("hi"), "left")
+            .select("code", F.coalesce("lo", "code").alias("component")))
 
 
-def reachability(starts: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachability(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Fewest edges (``legs``) from each start to every other reachable node.
 
     Breadth-first: the frontier of round k joins the edges, minus everything
-    already reached; the start itself is never listed.
+    already reached, until nothing new is found; the start itself is never listed.
     """
     spark = starts.sparkSession
     checkpoint_root(spark)
@@ -69,7 +85,7 @@ def reachability(starts: DataFrame, edges: DataFrame, max_rounds: int = 1000) ->
     visited = starts.select("hub", F.col("hub").alias("code")).distinct().checkpoint()
     frontier = visited
     found = None
-    for legs in range(1, max_rounds + 1):
+    for legs in itertools.count(1):
         step = (frontier.join(edges, frontier.code == edges.src).select("hub", F.col("dst").alias("code"))
                 .distinct().join(visited, ["hub", "code"], "left_anti").checkpoint())
         if step.limit(1).count() == 0:
