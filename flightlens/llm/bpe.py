@@ -4,17 +4,19 @@ The vocabulary is a rank file (one base64 token and its rank a line).  A text
 is split by the vocabulary's pattern; each part is merged on its own, lowest
 rank first and leftmost first among equals.
 
-Merging uses a queue made for very long parts: the places of the adjacent
-pairs are kept in one bucket per merge rank, and a two-level bitmap marks the
-buckets in use, so the next rank is found with two find-first-set steps.  A
-merge leaves outdated places behind; they are skipped when they come up.
+Merging uses a rank queue over all parts of many texts at once.  The tokens
+form a linked list; the places of adjacent pairs are kept in one bucket per
+merge rank, and a two-level bitmap marks the buckets in use, so the next rank is
+found with two find-first-set steps.  A merge leaves outdated places behind;
+they are skipped when they come up.  The work grows with the number of merges,
+also in parts of a million characters.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
-import heapq
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -25,105 +27,146 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm import spans
+
 #: the split pattern of the 50k byte-level vocabularies
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: parts whose ids are remembered by each Python worker
-REMEMBERED = 300_000
-#: characters split at a time
-BLOCK = 1 << 18
+REMEMBERED = 600_000
+#: characters split at a time, and bytes of text encoded together
+BLOCK, TOGETHER = 1 << 18, 16 << 20
 #: white space after something else always starts a new part
 CUT = regex.compile(r"(?<=\S)\s")
 
 
+class RankQueue:
+    """Places by rank; the lowest rank comes first."""
+
+    def __init__(self, ranks: int):
+        self.used, self.blocks, self.buckets = 0, [0] * (ranks // 256 + 1), {}
+
+    def put(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, places = ranks[order], places[order]
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for start, end, rank in zip(cuts, [*cuts[1:], len(ranks)], ranks[cuts].tolist(), strict=True):
+            if rank in self.buckets:
+                self.buckets[rank].append(places[start:end])
+            else:
+                self.buckets[rank] = [places[start:end]]
+                self.blocks[rank >> 8] |= 1 << (rank & 255)
+                self.used |= 1 << (rank >> 8)
+
+    def take(self) -> tuple[int, np.ndarray]:
+        block = (self.used & -self.used).bit_length() - 1
+        bits = self.blocks[block]
+        rank = block << 8 | (bits & -bits).bit_length() - 1
+        self.blocks[block] = bits & (bits - 1)
+        if not self.blocks[block]:
+            self.used &= self.used - 1
+        places = self.buckets.pop(rank)
+        return rank, places[0] if len(places) == 1 else np.concatenate(places)
+
+
+class Numbers(dict):
+    """Gives each new key the next number."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Codec:
     """Encodes and decodes with one vocabulary; ids travel as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        self.ranks, self.split, self.known = ranks, regex.compile(pattern), {}
+        self.split, self.ranks = regex.compile(pattern), ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
+        pairs = {}
         for token, rank in ranks.items():
             self.tokens[rank] = token
+            for k in range(1, len(token)):
+                left, right = ranks.get(token[:k]), ranks.get(token[k:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
         self.lengths = np.array([len(t) for t in self.tokens])
-        self.used, self.blocks, self.buckets = 0, [0] * (len(self.tokens) // 256 + 1), {}
-
-    def _put(self, rank: int, place: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [place]
-            self.blocks[rank >> 8] |= 1 << (rank & 255)
-            self.used |= 1 << (rank >> 8)
-        else:
-            heapq.heappush(bucket, place)
-
-    def _pop(self) -> tuple[int, int]:
-        block = (self.used & -self.used).bit_length() - 1
-        bits = self.blocks[block]
-        rank = block << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        place = heapq.heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.blocks[block] = bits = bits & (bits - 1)
-            if not bits:
-                self.used &= self.used - 1
-        return rank, place
-
-    def merge(self, part: bytes) -> list[int]:
-        """The ids of one part of a text."""
-        ranks, n = self.ranks, len(part)
-        if part in ranks:
-            return [ranks[part]]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair = [ranks.get(part[i:i + 2]) for i in range(n - 1)] + [None]
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                self._put(rank, i)
-        while self.used:
-            rank, i = self._pop()
-            if pair[i] != rank:
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
+        self.numbers, self.ids = Numbers(), []
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens, -1 if they do not merge."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.merged[at], -1)
+
+    def merge(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part.
+
+        All places of a rank merge together: a merged token only takes part in merges of higher rank.
+        """
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        size, sizes = len(data), [len(p) for p in parts]
+        token, part = np.append(self.bytes[data], 0), np.append(np.repeat(np.arange(len(parts)), sizes), -1)
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        pair, queue = np.full(size + 1, -1), RankQueue(len(self.tokens))
+
+        def look(places: np.ndarray) -> None:
+            """Note the rank of the pair that starts at each place, within its part."""
+            following = after[places]
+            ranks = np.where(part[places] == part[following], self.rank_of(token[places], token[following]), -1)
+            pair[places] = ranks
+            found = ranks >= 0
+            if found.any():
+                queue.put(ranks[found], places[found])
+
+        look(np.arange(size))
+        while queue.used:
+            rank, places = queue.take()
+            places = np.unique(places[pair[places] == rank])
+            if len(places) > 1:
+                # of pairs that overlap, as in a run of one letter, every second one merges
+                begins = np.append(True, places[1:] != after[places[:-1]])
+                at = np.arange(len(places))
+                places = places[(at - np.maximum.accumulate(np.where(begins, at, 0))) % 2 == 0]
+            elif not len(places):
                 continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            pair[gone] = None
-            if end < n:
-                before[end] = i
-                pair[i] = ranks.get(part[i:after[end]])
-                if pair[i] is not None:
-                    self._put(pair[i], i)
-            else:
-                pair[i] = None
-            if i:
-                left = before[i]
-                pair[left] = ranks.get(part[left:end])
-                if pair[left] is not None:
-                    self._put(pair[left], left)
-        ids, i = [], 0
-        while i < n:
-            ids.append(ranks[part[i:after[i]]])
-            i = after[i]
-        return ids
-
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """Bounds of blocks that cut no part of the text."""
-        start = 0
-        while len(text) - start > BLOCK:
-            cut = CUT.search(text, start + BLOCK)
-            if not cut:
-                break
-            yield start, cut.start()
-            start = cut.start()
-        yield start, len(text)
-
-    def encode(self, text: str) -> bytes:
-        known, out = self.known, []
-        for start, end in self._blocks(text):
-            if len(known) > REMEMBERED:
-                known.clear()
-            parts = self.split.findall(text[start:end])
-            for part in set(parts).difference(known):
-                known[part] = np.array(self.merge(part.encode()), "<u4").tobytes()
-            out.append(b"".join(map(known.__getitem__, parts)))
-        return b"".join(out)
+            gone = after[places]
+            end = after[gone]
+            token[places], after[places], before[end] = rank, end, places
+            pair[gone], part[gone] = -1, -2
+            left = before[places]
+            look(np.unique(np.concatenate([places, left[left >= 0]])))
+        kept = part[:size] >= 0
+        ends = np.cumsum(np.bincount(part[:size][kept], minlength=len(parts))) * 4
+        ids = token[:size][kept].astype("<u4").tobytes()
+        return [ids[a:b] for a, b in itertools.pairwise([0, *ends.tolist()])]
+
+    def parts(self, text: str) -> np.ndarray:
+        """The numbers of a text's parts; blocks cut no part."""
+        found, start = [], 0
+        while start < len(text) or not found:
+            cut = CUT.search(text, start + BLOCK) if len(text) - start > BLOCK else None
+            end = cut.start() if cut else len(text)
+            own = self.split.findall(text[start:end])
+            found.append(np.fromiter(map(self.numbers.__getitem__, own), np.int32, len(own)))
+            start = end
+        return np.concatenate(found)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.numbers) > REMEMBERED:
+            self.numbers, self.ids = Numbers(), []
+        parts = [self.parts(text) for text in texts]
+        new = [p.encode() for p in itertools.islice(self.numbers, len(self.ids), None)]
+        whole = [self.ranks.get(p) for p in new]
+        merged = iter(self.merge([p for p, rank in zip(new, whole, strict=True) if rank is None]))
+        self.ids += [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
+        return [b"".join(map(self.ids.__getitem__, own.tolist())) for own in parts]
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        for part in spans.slices(texts, TOGETHER):
+            yield from self.encode(part.fill_null("").to_pylist())
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -152,8 +195,7 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", to: str = "token_i
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        own = codec(name)
-        return pa.array((own.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
+        return pa.array(list(codec(name).encode_column(texts)), pa.binary())
 
     return df.withColumn(to, ids(F.col(text)))
 

@@ -47,13 +47,13 @@ def count_by_line(df: DataFrame, rank_file: str, text: str = "text", rule: str =
     @F.arrow_udf("array<struct<section:int,start:bigint,end:bigint,n_tokens:bigint>>")
     def sections(texts: pa.Array) -> pa.Array:
         own, columns, counts = bpe.codec(name), [], []
-        for value in texts:
+        for value, ids in zip(texts, own.encode_column(texts), strict=True):
             whole = value.as_py() or ""
             data = np.frombuffer(whole.encode(), np.uint8)
             ends = np.flatnonzero(data == 10) + 1
             if not len(ends) or ends[-1] < len(data):
                 ends = np.append(ends, len(data))
-            tokens = own.lengths[np.frombuffer(own.encode(whole), "<u4")].cumsum()
+            tokens = own.lengths[np.frombuffer(ids, "<u4")].cumsum()
             characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[ends]
             columns.append((np.arange(len(ends)), np.concatenate([[0], characters[:-1]]), characters,
                             shares(tokens, ends, rule) if len(tokens) else np.zeros(len(ends), np.int64)))

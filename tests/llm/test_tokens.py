@@ -45,7 +45,7 @@ def test_blocks_do_not_change_the_ids(monkeypatch, other):
     codec = bpe.Codec({token: rank for token, rank in other._mergeable_ranks.items()})
     text = "one  two\n\n three 'll x" * 40
     monkeypatch.setattr(bpe, "BLOCK", 7)
-    assert np.frombuffer(codec.encode(text), "<u4").tolist() == other.encode_ordinary(text)
+    assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == other.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("rule", token_counts.RULES)
