@@ -73,13 +73,13 @@ def anchors(texts: pa.Array, length: int, anchor: int) -> Iterator[tuple[np.ndar
             yield (hashes[a:b], region[a:b], place[a:b] - offsets[k]) if a < b else (place[:0],) * 3
 
 
-def cut_regions(length: int, anchor: int):
+def cut_regions(length: int, anchor: int, text_column: str):
     """The bytes around each anchor, ``length`` to either side counted with the anchor itself."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = length - anchor
         for batch in batches:
-            for text, places in zip(batch.column(0), batch.column(1), strict=True):
+            for text, places in zip(batch.column(text_column), batch.column("_places"), strict=True):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 data = np.concatenate([np.full(before, OUTSIDE, np.uint8), data, np.full(length, OUTSIDE, np.uint8)])
                 rows = places.values.flatten()
@@ -179,23 +179,26 @@ def remove_repeats(df: DataFrame, length: int = 400, anchor: int = 128, doc_id:
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    name = F.unhex(F.md5(F.concat_ws("\n", F.col(doc_id).cast("string"), F.col(text))))
-    texts = df.select(name.alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = saved(texts.where(F.octet_length("text") >= length).select("doc", F.inline(find("text"))), "anchors")
+    # never null, so that both joins below can read one shuffle of the texts
+    name = F.coalesce(F.unhex(F.md5(F.concat_ws("\n", F.col(doc_id).cast("string"), F.col(text)))), F.lit(b""))
+    named = df.withColumn("_doc", name)
+    found = saved(named.where(F.octet_length(text) >= length)
+                  .select(F.col("_doc").alias("doc"), F.inline(find(F.col(text)))), "anchors")
     often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     found = saved(found.join(often, "anchor"), "shared-anchors")
     # equal regions are compared with others once; two of them are kept, so that they find each other
     regions = found.groupBy("anchor", "region").agg(
         F.min(F.struct("doc", "place")).alias("at"), F.least(F.count(F.lit(1)), F.lit(2)).alias("copies"))
-    wanted = regions.groupBy("at.doc").agg(F.collect_list(F.struct("at.place", "anchor", "region", "copies")).alias("at"))
-    cut = (texts.join(wanted, "doc").select("text", "at")
-           .mapInArrow(cut_regions(length, anchor), "anchor bigint, region bigint, copies bigint, bytes binary"))
+    wanted = (regions.groupBy(F.col("at.doc").alias("_doc"))
+              .agg(F.collect_list(F.struct("at.place", "anchor", "region", "copies")).alias("_places")))
+    cut = (named.join(wanted, "_doc")
+           .mapInArrow(cut_regions(length, anchor, text), "anchor bigint, region bigint, copies bigint, bytes binary"))
     cut = cut.repartition("anchor").select("anchor", "region", F.explode(F.sequence(F.lit(1), "copies")), "bytes")
     repeated = cut.select("anchor", "region", "bytes").mapInArrow(
         compare_regions(length, anchor), "anchor bigint, region bigint, start bigint, end bigint").distinct()
-    removed = (found.join(repeated, ["anchor", "region"]).groupBy("doc")
+    removed = (found.join(repeated, ["anchor", "region"]).groupBy(F.col("doc").alias("_doc"))
                .agg(F.collect_set(F.struct((F.col("place") + F.col("start")).alias("start"),
-                                           (F.col("place") + F.col("end")).alias("end"))).alias("found")))
+                                           (F.col("place") + F.col("end")).alias("end"))).alias("_found")))
 
     @F.arrow_udf("struct<n_bytes:bigint,removed:array<struct<start:bigint,end:bigint>>,kept:binary>")
     def without(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -216,8 +219,7 @@ def remove_repeats(df: DataFrame, length: int = 400, anchor: int = 128, doc_id:
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())]))
 
     new = ("n_bytes", "removed", "kept")
-    columns = [F.col(f"d.`{c}`") for c in df.columns if c not in new]
-    own = F.unhex(F.md5(F.concat_ws("\n", F.col(f"d.`{doc_id}`").cast("string"), F.col(f"d.`{text}`"))))
-    return (df.alias("d").join(removed.alias("r"), own == F.col("r.doc"), "left")
-            .select(*columns, without(F.col(f"d.`{text}`"), F.col("r.found")).alias("_result"))
+    columns = [F.col(f"`{c}`") for c in df.columns if c not in new]
+    return (named.join(removed, "_doc", "left")
+            .select(*columns, without(F.col(text), F.col("_found")).alias("_result"))
             .select("*", *(f"_result.{c}" for c in new)).drop("_result"))
