@@ -82,6 +82,3 @@ HUB_COLOR = "#111111"
 HIGHLIGHT_COLOR = "orange"
 ARRIVAL_COLOR = "blue"
 DEPARTURE_COLOR = "green"
-
-#: largest dimension (rows) that is shipped whole to every task in a join
-BROADCAST_MAX_ROWS = 2_000_000

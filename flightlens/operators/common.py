@@ -1,4 +1,4 @@
-"""Shared helpers: instants as literals, size-checked dimension joins."""
+"""Shared helpers: instants as literals, dimension joins."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.config import BROADCAST_MAX_ROWS
-
 Instant = str | dt.datetime
 
 
@@ -25,22 +23,10 @@ def instant_lit(value: Instant) -> Column:
     return F.lit(to_instant(value)).cast("timestamp")
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_for_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven small, else unchanged.
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a large fact table to a dimension.
 
-    Beyond the bound the join stays a shuffle join, which adaptive execution
-    may still turn into a broadcast or split for skew at run time.
+    There is no broadcast hint: Spark ships the dimension to every task when its measured size is
+    under the session's limit, and shuffles (splitting busy keys) when it is not.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large fact table to a dimension, broadcasting the dimension only
-    when its size is checked to be under ``max_rows``."""
-    return fact.join(sized_for_broadcast(dim, max_rows), on, how)
+    return fact.join(dim, on, how)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flightlens.config import (DAILY_WINDOW_SECONDS, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS,
                                SCHEDULED_FEEDS)
-from flightlens.operators.common import Instant, instant_lit, sized_for_broadcast, to_instant
+from flightlens.operators.common import Instant, instant_lit, to_instant
 
 Window = tuple[dt.datetime, dt.datetime]
 
@@ -80,6 +80,6 @@ def request_days(requests: DataFrame) -> DataFrame:
 def window_filter(archive: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per (request, archive row) of the request's airport and feed whose
     ``effective_time`` lies in [window_start, window_end]."""
-    days = sized_for_broadcast(request_days(requests))
+    days = request_days(requests)
     joined = archive.where(F.col("effective_time").isNotNull()).join(days, ["airport", "feed", "event_date"])
     return joined.where(F.col("effective_time").between(F.col("window_start"), F.col("window_end")))

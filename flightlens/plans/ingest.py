@@ -49,8 +49,11 @@ def ingest_pages(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
     rows = P.archive_rows_from_pages(pages)
     old = store.read_table(spark, base, "rows", rows.schema)
     new = rows.join(old.select("page_id").distinct(), "page_id", "left_anti")
-    if not new.isEmpty():
-        store.publish(spark, base, {"rows": old.unionByName(new), "quarantine": P.quarantine(pages)})
+    bad = P.quarantine(pages)
+    old_bad = store.read_table(spark, base, "quarantine", bad.schema)
+    new_bad = bad.join(old_bad.select("page_id").distinct(), "page_id", "left_anti")
+    if not (new.isEmpty() and new_bad.isEmpty()):
+        store.publish(spark, base, {"rows": old.unionByName(new), "quarantine": old_bad.unionByName(new_bad)})
     return store.read_table(spark, base, "rows", rows.schema)
 
 
@@ -76,8 +79,8 @@ def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_pages_into_archive(spark: SparkSession, base: str, records: DataFrame, pages: DataFrame) -> DataFrame:
-    """Merge new page records into ``records``; publish the result and the quarantine
-    only when there are new records, and return the merged archive read back."""
+    """Merge new page records into ``records``, publish the latest versions together with
+    the quarantine of bad pages, and return the merged archive read back."""
     old = V.distinct_versions(records.select("airport", "feed", "fa_flight_id", "fetched_at",
                                              F.col("fetch_seq").alias("seq"),
                                              F.lit(None).cast("int").alias("position"), "ident", "status"))
@@ -86,8 +89,6 @@ def merge_pages_into_archive(spark: SparkSession, base: str, records: DataFrame,
                         F.col("page_id").alias("seq"), "position",
                         F.col("r.ident").alias("ident"), F.col("r.status").alias("status"))
     columns = ["airport", "feed", "fa_flight_id", "source", "seq", "position", "fetched_at", "ident", "status"]
-    if new.isEmpty():
-        return old.withColumn("source", F.lit("records")).select(*columns)
     merged = V.merge_page_records(old, new).select(*columns)
     store.publish(spark, base, {"archive": merged, "quarantine": P.quarantine(pages)})
     return store.read_table(spark, base, "archive", merged.schema)
@@ -137,10 +138,11 @@ ARCHIVE_WRITE_SQL = (f"{Q.ARCHIVE_CTES} SELECT fetch_seq, airport, feed, fa_flig
 
 
 def coverage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage written as state and read back unchanged."""
+    """Coverage published together with the archive it describes, and read back unchanged."""
     use_utc(spark)
     base = work_path(spark, "coverage")
-    AR.write_coverage(spark, base, tables.coverage(spark, data_dir))
+    AR.write_archive(spark, base, AR.archive_table(tables.flight_records(spark, data_dir)),
+                     tables.coverage(spark, data_dir).distinct())
     return AR.read_coverage(spark, base)
 
 

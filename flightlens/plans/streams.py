@@ -10,13 +10,13 @@ from flightlens.session import use_utc, work_path
 from flightlens.sources import tables
 from flightlens.streaming import pages as S
 
-PAGE_FILE = "fetch_pages.parquet"
+PAGE_TABLE = "fetch_pages.parquet"
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live records flagged as the page stream is drained: landed over two days after their event."""
     use_utc(spark)
-    stream = S.page_stream(spark, data_dir, PAGE_FILE)
+    stream = S.page_stream(spark, f"{data_dir.rstrip('/')}/{PAGE_TABLE}")
     base = work_path(spark, "late-records")
     return S.run_late_records(spark, stream, f"{base}/out", f"{base}/checkpoint")
 
@@ -24,7 +24,7 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of pages, bad pages, records and distinct flights per hub and feed."""
     use_utc(spark)
-    stream = S.page_stream(spark, data_dir, PAGE_FILE)
+    stream = S.page_stream(spark, f"{data_dir.rstrip('/')}/{PAGE_TABLE}")
     base = work_path(spark, "feed-counts")
     return S.run_feed_counts(spark, stream, f"{base}/state", f"{base}/checkpoint")
 
@@ -35,7 +35,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     initial = distinct_versions(tables.flight_records(spark, data_dir).select(
         "airport", "feed", "fa_flight_id", "fetched_at", F.col("fetch_seq").alias("seq"),
         F.lit(None).cast("int").alias("position"), "ident", "status"))
-    stream = S.page_stream(spark, data_dir, PAGE_FILE)
+    stream = S.page_stream(spark, f"{data_dir.rstrip('/')}/{PAGE_TABLE}")
     base = work_path(spark, "stream-upsert")
     return S.run_upsert(spark, stream, initial, f"{base}/state", f"{base}/checkpoint")
 

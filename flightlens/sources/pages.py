@@ -15,13 +15,21 @@ from pyspark.sql import types as T_
 from flightlens.functions import times as T
 from flightlens.schemas import PAGE_LISTS, RECORD_FIELDS
 
+#: a key that no page has
+AFTER_PAGE = "end of page 5b1f0c"
 PAGE_COLUMNS = ("page_id", "airport", "feed", "fetched_at", "page_seq", "body")
 
 
 def is_valid_page(body: Column | str = "body") -> Column:
-    """True for a body that parses as a JSON object (a truncated body does not)."""
+    """True for a body that is one whole JSON object, of any size and with repeated keys or not.
+
+    The keys are listed by a parser that stops after the first object.  To notice text behind it, the
+    body is read once more as a field that another field follows.
+    """
     body = T.col_of(body)
-    return F.coalesce(F.json_object_keys(body).isNotNull() & F.try_parse_json(body).isNotNull(), F.lit(False))
+    keys = F.json_object_keys(F.concat(F.lit('{"page":'), body, F.lit(f',"{AFTER_PAGE}":0}}')))
+    whole = keys == F.array(F.lit("page"), F.lit(AFTER_PAGE))
+    return F.coalesce(F.json_object_keys(body).isNotNull() & whole, F.lit(False))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -113,10 +121,13 @@ def flatten_records(records: DataFrame, keep=("page_id", "position", "airport",
     return parsed.select(*keep, *cols)
 
 
-#: page records get landing numbers above any stored version landed at the
-#: same instant: page_id * PAGE_SEQ_STRIDE + position (pages hold far fewer
-#: records than the stride)
-PAGE_SEQ_STRIDE = 100_000
+def landing_number(page_id: Column, position: Column) -> Column:
+    """A landing number for a page's record: above every stored one (those are below 2**62) and its own.
+
+    A page of at most 2 GB of text holds fewer than 2**30 records; a page id of 2**32 or more fails the job.
+    """
+    fits = F.raise_error(F.lit("page ids of 2**32 or more are not supported")).cast("bigint")
+    return F.when(page_id.between(0, 2**32 - 1), F.lit(2**62) + page_id * F.lit(2**30) + position).otherwise(fits)
 
 
 def records_from_pages(pages: DataFrame) -> DataFrame:
@@ -125,7 +136,7 @@ def records_from_pages(pages: DataFrame) -> DataFrame:
     from flightlens.schemas import FLIGHT_RECORDS
 
     p = parsed_records(pages)
-    seq = (F.col("page_id") * F.lit(PAGE_SEQ_STRIDE) + F.col("position")).alias("fetch_seq")
+    seq = landing_number(F.col("page_id"), F.col("position")).alias("fetch_seq")
     cols = [seq, "airport", "feed", "fetched_at",
             *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS.fieldNames()],
             F.col("record").alias("extra_fields")]

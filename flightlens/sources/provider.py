@@ -45,20 +45,18 @@ def range_ingest(plan: DataFrame, make_reader: Callable[[], PageReader], concurr
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = make_reader()
+        columns = ["airport", "feed", "range_start", "range_end", "page_seq", "fetched_at", "body"]
         for batch in batches:
-            out = []
             for row in batch.itertuples(index=False):
                 start, end = range_text(row.range_start), range_text(row.range_end)
                 cursor, seq = None, 0
                 while True:
                     body, cursor = reader(row.airport, row.feed, start, end, cursor)
-                    out.append((row.airport, row.feed, row.range_start, row.range_end, seq,
-                                pd.Timestamp(dt.datetime.now(dt.timezone.utc)), body))
+                    yield pd.DataFrame([(row.airport, row.feed, row.range_start, row.range_end, seq,
+                                         pd.Timestamp(dt.datetime.now(dt.timezone.utc)), body)], columns=columns)
                     seq += 1
                     if cursor is None:
                         break
-            yield pd.DataFrame(out, columns=["airport", "feed", "range_start", "range_end", "page_seq",
-                                             "fetched_at", "body"])
 
     return ranges.mapInPandas(fetch, LANDED_SCHEMA)
 

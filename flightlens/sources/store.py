@@ -10,11 +10,14 @@ version; a failed or half-written version is never read.  Nothing is deleted.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
+#: ends the name of a file that holds the path of a table kept from an earlier version
+LINK = ".kept"
 _VERSION = re.compile(r"^v(\d{8})-b(-?\d+)$")
 
 
@@ -46,23 +49,33 @@ def latest_committed(spark: SparkSession, base: str) -> tuple[int, int, str] | N
     return done[-1] if done else None
 
 
+def _table_path(spark: SparkSession, folder: str, table: str) -> str | None:
+    """Where a version's ``table`` lies: in its own folder, or in the earlier one that its link names."""
+    fs, own = _fs(spark, f"{folder}/{table}")
+    if fs.exists(own):
+        return f"{folder}/{table}"
+    fs, link = _fs(spark, f"{folder}/{table}{LINK}")
+    return spark.read.text(f"{folder}/{table}{LINK}").first()[0] if fs.exists(link) else None
+
+
 def read_table(spark: SparkSession, base: str, table: str, schema: StructType) -> DataFrame:
     """``table`` of the newest committed version, or an empty DataFrame with ``schema``."""
     latest = latest_committed(spark, base)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{latest[2]}/{table}")
+    path = latest and _table_path(spark, latest[2], table)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
 def publish(spark: SparkSession, base: str, tables: dict[str, DataFrame], batch: int = -1,
-            partition_by: dict[str, list[str]] | None = None) -> str:
+            partition_by: dict[str, list[str]] | None = None, keep: Sequence[str] = ()) -> str:
     """Write ``tables`` as one new version and commit it; returns the version folder.
 
+    Tables named in ``keep`` that are not written again stay as the version before has them.
+
     Timestamps are written as INT64 microseconds so Parquet statistics allow
     range filters to skip row groups.  The marker is created only after every
     table write succeeded.
     """
-    existing = _versions(spark, base)
+    existing, before = _versions(spark, base), latest_committed(spark, base)
     version = (existing[-1][0] + 1) if existing else 1
     folder = f"{base.rstrip('/')}/v{version:08d}-b{batch}"
     previous = spark.conf.get("spark.sql.parquet.outputTimestampType", None)
@@ -77,6 +90,13 @@ def publish(spark: SparkSession, base: str, tables: dict[str, DataFrame], batch:
     finally:
         if previous is not None:
             spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
+    for name in keep:
+        path = before and name not in tables and _table_path(spark, before[2], name)
+        if path:
+            fs, link = _fs(spark, f"{folder}/{name}{LINK}")
+            out = fs.create(link, False)
+            out.write(path.encode())
+            out.close()
     fs, marker = _fs(spark, f"{folder}/{MARKER}")
     fs.create(marker, False).close()
     return folder

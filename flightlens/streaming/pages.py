@@ -24,12 +24,15 @@ from flightlens.sources import store
 
 def page_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed page files under ``landing_dir`` as a stream, replayed pages dropped."""
+    """Landed pages (one file, or a folder of files) as a stream, replayed pages dropped."""
     reader = spark.readStream.schema(FETCH_PAGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, path = store._fs(spark, landing_dir)
+    if fs.isFile(path):  # a file stream watches folders only
+        reader, landing_dir = reader.option("pathGlobFilter", path.getName()), path.getParent().toString()
     return reader.parquet(landing_dir).dropDuplicates(["page_id"])
 
 
@@ -133,5 +136,6 @@ def run_upsert(spark: SparkSession, stream: DataFrame, initial: DataFrame, base:
     _run(q)
     latest = store.latest_committed(spark, base)
     if latest is None:
-        return initial.withColumn("source", F.lit("records")).select(*ARCHIVE_COLUMNS)
+        none = initial.where(F.lit(False))
+        return merge_page_records(initial, none).select(*ARCHIVE_COLUMNS)
     return spark.read.parquet(f"{latest[2]}/archive")

@@ -102,3 +102,12 @@ def test_forecast_beats_route_median(spark, sf001):
     assert q.test_rows > 0
     assert q.model_mae <= 0.95 * q.baseline_mae
     assert AN.delay_forecast(spark, sf001).count() == q.test_rows
+
+
+def test_long_chain_is_one_component_and_wholly_reachable(spark):
+    from flightlens.operators import graph as G
+    codes = [f"C{i * 37 % 131:03d}" for i in range(131)]
+    edges = list(zip(codes, codes[1:], strict=False))
+    nodes = spark.createDataFrame([(c,) for c in codes], "code string")
+    found = G.connected_components(nodes, spark.createDataFrame(edges, "a string, b string")).collect()
+    assert len(found) == 131 and {r.component for r in found} == {"C000"}

@@ -12,6 +12,7 @@ from flightlens.plans import ingest
 from flightlens.schemas import ARCHIVE, FETCH_PAGES, FLIGHT_RECORDS
 from flightlens.session import work_path
 from flightlens.sources import archive as AR
+from flightlens.sources import pages as P
 from flightlens.sources import store, tables
 from flightlens.streaming import pages as S
 from tests.oracle import spark_rows
@@ -105,3 +106,62 @@ def test_dimension_refresh_twice_leaves_shared_schema_alone(spark, sf0001):
     assert routes.airport_dim_refresh(spark, sf0001).count() == first
     assert AIRPORT_DIM.fieldNames() == ["code", "latitude", "longitude"]
     assert routes.hub_coordinates(spark, sf0001).columns == ["airport", "latitude", "longitude", "label"]
+
+
+def test_page_validity_has_no_size_or_key_limits(spark):
+    large = '{"arrivals": [' + ",".join('{"ident": "%s"}' % ("x" * 1000) for _ in range(20000)) + "]}"
+    bodies = [large, '{"arrivals": [{"ident": "A1"}], "num_pages": 1, "num_pages": 1}', ' {"arrivals": []} ',
+              '{"arrivals": [{"ident": "A1"}', '{"arrivals": []} trailing', '{"arrivals": []}}', "[]", "", None, "7"]
+    df = spark.createDataFrame([(i, "H", "arrivals", None, 0, b) for i, b in enumerate(bodies)], FETCH_PAGES)
+    assert [r.page_id for r in P.distinct_pages(df).where(P.is_valid_page()).orderBy("page_id").collect()] == [0, 1, 2]
+    assert P.page_records(df).groupBy("page_id").count().orderBy("page_id").collect() == [(0, 20000), (1, 1)]
+
+
+def test_streams_read_a_folder_of_pages_like_one_file(spark, sf0001):
+    from flightlens.plans import streams
+    folder = tempfile.mkdtemp(prefix="tables-")
+    _split_pages(spark, sf0001, f"{folder}/fetch_pages.parquet", 3)
+    tables.flight_records(spark, sf0001).write.parquet(f"{folder}/flight_records.parquet")
+    for job in (streams.stream_feed_counts, streams.stream_late_records, streams.stream_upsert):
+        one, many = job(spark, sf0001), job(spark, folder)
+        assert one.count() > 0 and Counter(spark_rows(one)[1]) == Counter(spark_rows(many)[1])
+
+
+def test_upsert_without_page_records_keeps_latest_versions_only(spark, sf0001):
+    records, none = tables.flight_records(spark, sf0001), tables.fetch_pages(spark, sf0001).where("false")
+    out = ingest.merge_pages_into_archive(spark, work_path(spark, "none"), records, none)
+    keyed = out.where("fa_flight_id IS NOT NULL")
+    assert keyed.count() == keyed.select("airport", "feed", "fa_flight_id").distinct().count() > 0
+
+
+def test_quarantine_is_kept_and_also_written_alone(spark):
+    page = lambda i, body: (i, "H", "arrivals", None, 0, body)
+    base = work_path(spark, "quarantine")
+    for batch in ([page(1, "{bad")], [page(2, '{"arrivals": [{}]}')], [page(3, "[")]):
+        ingest.ingest_pages(spark, base, spark.createDataFrame(batch, FETCH_PAGES))
+    schema = P.quarantine(spark.createDataFrame([], FETCH_PAGES)).schema
+    assert {r.page_id for r in store.read_table(spark, base, "quarantine", schema).collect()} == {1, 3}
+
+
+def test_sync_catches_late_records_and_saves_coverage_without_rewriting(spark):
+    """Made-up flights of one hub: one inside the refetch buffer, one before it."""
+    import datetime as dt
+    from flightlens.plans.incremental import sync
+    from flightlens.schemas import COVERAGE
+    day = lambda n, h=0: dt.datetime(2025, 4, n, h, tzinfo=dt.timezone.utc)
+    record = '{"fa_flight_id": "%s", "ident": "X1", "actual_in": "2025-04-%02dT12:00:00Z"}'
+    body = '{"arrivals": [' + ", ".join(record % x for x in (("late", 9), ("old", 5), ("today", 10))) + "]}"
+    pages = spark.createDataFrame([(0, "H", "arrivals", day(11), 0, body)], FETCH_PAGES)
+    hubs = spark.createDataFrame([("H", 10, 2)], "airport string, lookback_limit_days long, lookahead_limit_days long")
+    requests = spark.createDataFrame([(1, "H", "arrivals", day(3), day(11), 172800, day(11))],
+                                     "request_id long, airport string, feed string, window_start timestamp, "
+                                     "window_end timestamp, buffer_seconds long, requested_at timestamp")
+    coverage = spark.createDataFrame([("H", "arrivals", day(3), day(10))], COVERAGE)
+    base = work_path(spark, "sync")
+    assert {r.fa_flight_id for r in sync(spark, base, requests, hubs, pages, None, coverage).collect()} == {"late", "today"}
+    first = store._table_path(spark, store.latest_committed(spark, base)[2], "archive")
+    again = sync(spark, base, requests, hubs, pages.where("false"))
+    assert again.count() == 2 and store._table_path(spark, store.latest_committed(spark, base)[2], "archive") == first
+    empty = work_path(spark, "sync-empty")
+    assert sync(spark, empty, requests, hubs, pages.where("false")).count() == 0
+    assert AR.read_coverage(spark, empty).count() == 1

@@ -72,3 +72,13 @@ def test_merge_page_records_ties_and_replays(spark):
                    ("F1", "page tie later position", "pages"), ("F2", "old newer", "records")]
     replay = merge_page_records(merged, new)
     assert Counter(tuple(r) for r in replay.collect()) == Counter(tuple(r) for r in merged.collect())
+
+
+def test_row_numbers_of_large_groups_are_complete(spark):
+    """Made-up rows, wide enough that a second plan of the sort would merge its slices differently."""
+    rows = spark.range(3_000_000, numPartitions=12).select(
+        F.concat(F.lit("H"), F.when(F.col("id") % 10 < 7, 0).otherwise(F.col("id") % 3)).alias("airport"),
+        F.xxhash64("id").alias("at"), F.repeat(F.lit("x"), F.lit(40)).alias("wide"))
+    out = number_rows(rows, ["airport"], [F.col("at")]).groupBy("airport").agg(
+        F.count("*").alias("n"), F.countDistinct("row_number").alias("d"), F.max("row_number").alias("m")).collect()
+    assert sum(r.n for r in out) == 3_000_000 and len(out) == 3 and all(r.n == r.d == r.m for r in out)
