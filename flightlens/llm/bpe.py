@@ -32,9 +32,9 @@ from flightlens.llm import spans
 #: the split pattern of the 50k byte-level vocabularies
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: parts whose ids are remembered by each Python worker
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: characters split at a time, and bytes of text encoded together
-BLOCK, TOGETHER = 1 << 18, 16 << 20
+BLOCK, TOGETHER = 1 << 18, 6 << 20
 #: white space after something else always starts a new part
 CUT = regex.compile(r"(?<=\S)\s")
 
@@ -90,14 +90,14 @@ class Codec:
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
         self.lengths = np.array([len(t) for t in self.tokens])
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
         self.numbers, self.ids = Numbers(), []
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens, -1 if they do not merge."""
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.merged[at], -1)
 
@@ -108,9 +108,10 @@ class Codec:
         """
         data = np.frombuffer(b"".join(parts), np.uint8)
         size, sizes = len(data), [len(p) for p in parts]
-        token, part = np.append(self.bytes[data], 0), np.append(np.repeat(np.arange(len(parts)), sizes), -1)
-        after, before = np.arange(1, size + 2), np.arange(-1, size)
-        pair, queue = np.full(size + 1, -1), RankQueue(len(self.tokens))
+        token = np.append(self.bytes[data], np.int32(0))
+        part = np.append(np.repeat(np.arange(len(parts), dtype=np.int32), sizes), np.int32(-1))
+        after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+        pair, queue = np.full(size + 1, -1, np.int32), RankQueue(len(self.tokens))
 
         def look(places: np.ndarray) -> None:
             """Note the rank of the pair that starts at each place, within its part."""
@@ -121,7 +122,7 @@ class Codec:
             if found.any():
                 queue.put(ranks[found], places[found])
 
-        look(np.arange(size))
+        look(np.arange(size, dtype=np.int32))
         while queue.used:
             rank, places = queue.take()
             places = np.unique(places[pair[places] == rank])
