@@ -32,9 +32,9 @@ from flightlens.llm import spans
 #: the split pattern of the 50k byte-level vocabularies
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: parts whose ids are remembered by each Python worker
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: characters split at a time, and bytes of text encoded together
-BLOCK, TOGETHER = 1 << 18, 6 << 20
+BLOCK, TOGETHER = 1 << 18, 3 << 20
 #: white space after something else always starts a new part
 CUT = regex.compile(r"(?<=\S)\s")
 

@@ -121,15 +121,16 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
         return pa.array((own for _, own in zip(range(len(texts)), trigrams(texts))), pa.list_(pa.int32()), size=len(texts))
 
     chosen = (labelled.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(fit_rows)
-              .select("label", features("text").alias("own")).toArrow())
+              .select(F.xxhash64("doc_id").alias("place"), "label", features("text").alias("own")).toArrow())
+    chosen = chosen.sort_by("place")  # the fit depends on the order
     labels = chosen["label"].to_numpy()
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return Model(ratios, np.zeros(FEATURES + 1), 0.0, float(np.log(share / (1 - share))))
     rows = [x.values.to_numpy() for x in chosen["own"]]
     plain = Model(ratios, np.zeros(FEATURES + 1), 1.0, 0.0)
-    values = [plain.values(own) for own in rows]
-    places = [np.append(own, FEATURES) for own in rows]
+    values = [plain.values(own).astype(np.float32) for own in rows]
+    places = [np.append(own, np.int32(FEATURES)) for own in rows]
     cut = len(rows) - len(rows) // 5
     weights = descend(places[:cut], values[:cut], np.where(labels[:cut] == 1, 1.0, -1.0), FEATURES + 1)
     margins = np.array([weights[p] @ v for p, v in zip(places[cut:], values[cut:], strict=True)])
