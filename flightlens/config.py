@@ -1,57 +1,27 @@
-"""Feed definitions and reporting parameters.
+"""Feeds and reporting parameters.
 
-A *feed* is one of the provider's four record lists.  Live feeds carry
-tracked flights (with actual times); scheduled feeds carry the plan.  Each
-feed belongs to one direction, reads one side of the record's times (gate
-``in``/``out`` and runway ``on``/``off``) and one counterpart struct.
+A *feed* is one of the provider's four record lists.  Live feeds carry tracked
+flights (with actual times); scheduled feeds carry the plan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-
-@dataclass(frozen=True)
-class Feed:
-    name: str
-    direction: str  # "arrival" or "departure"
-    live: bool
-    gate: str  # gate-time suffix: "in" for arrivals, "out" for departures
-    runway: str  # runway-time suffix: "on" for arrivals, "off" for departures
-    counterpart: str  # struct holding the other end of the flight
-
-    @property
-    def event_fields(self) -> tuple[str, ...]:
-        """Time fields whose first parseable value is the record's event time.
-
-        Live feeds prefer actual times, gate before runway; scheduled feeds
-        only know their scheduled times.  Estimates never count.
-        """
-        scheduled = (f"scheduled_{self.gate}", f"scheduled_{self.runway}")
-        if not self.live:
-            return scheduled
-        return (f"actual_{self.gate}", f"actual_{self.runway}") + scheduled
-
-
-ARRIVALS = Feed("arrivals", "arrival", True, "in", "on", "origin")
-DEPARTURES = Feed("departures", "departure", True, "out", "off", "destination")
-SCHEDULED_ARRIVALS = Feed("scheduled_arrivals", "arrival", False, "in", "on", "origin")
-SCHEDULED_DEPARTURES = Feed("scheduled_departures", "departure", False, "out", "off", "destination")
-
-FEEDS: dict[str, Feed] = {
-    f.name: f for f in (ARRIVALS, DEPARTURES, SCHEDULED_ARRIVALS, SCHEDULED_DEPARTURES)
+#: time fields of each feed; the first that can be parsed is the record's event time
+EVENT_TIMES = {
+    "arrivals": ("actual_in", "actual_on", "scheduled_in", "scheduled_on"),
+    "departures": ("actual_out", "actual_off", "scheduled_out", "scheduled_off"),
+    "scheduled_arrivals": ("scheduled_in", "scheduled_on"),
+    "scheduled_departures": ("scheduled_out", "scheduled_off"),
 }
+#: all fields that an event time may come from
+EVENT_FIELDS = ("actual_in", "actual_on", "scheduled_in", "scheduled_on",
+                "actual_out", "actual_off", "scheduled_out", "scheduled_off")
 LIVE_FEEDS = ("arrivals", "departures")
 SCHEDULED_FEEDS = ("scheduled_arrivals", "scheduled_departures")
-DIRECTIONS = ("arrival", "departure")
-
-#: live and scheduled feed of each direction
-DIRECTION_FEEDS = {"arrival": ("arrivals", "scheduled_arrivals"),
-                   "departure": ("departures", "scheduled_departures")}
 
 #: the twelve time fields of a flight record
-TIME_FIELDS = tuple(f"{kind}_{side}" for side in ("out", "off", "on", "in")
-                    for kind in ("scheduled", "estimated", "actual"))
+TIME_FIELDS = ("scheduled_out", "estimated_out", "actual_out", "scheduled_off", "estimated_off", "actual_off",
+               "scheduled_on", "estimated_on", "actual_on", "scheduled_in", "estimated_in", "actual_in")
 
 #: the ten time fields kept on archive rows (runway estimates are not stored)
 ARCHIVE_TIME_FIELDS = ("scheduled_in", "estimated_in", "actual_in", "scheduled_on", "actual_on",
@@ -61,11 +31,6 @@ ARCHIVE_TIME_FIELDS = ("scheduled_in", "estimated_in", "actual_in", "scheduled_o
 DAILY_WINDOW_SECONDS = 24 * 3600
 #: trailing slice of covered time fetched again on live feeds, for late records
 LIVE_REFETCH_BUFFER_SECONDS = 2 * 24 * 3600
-#: history shown by the history report, before the provider limit clamps it
-HISTORY_DAYS = 14
-#: provider look-back and look-ahead limits
-LOOKBACK_LIMIT_DAYS = 10
-LOOKAHEAD_LIMIT_DAYS = 2
 #: delays within this many minutes either way count as on time
 ON_TIME_TOLERANCE_MINUTES = 5
 #: flights listed per route in map pop-ups
@@ -73,7 +38,7 @@ ROUTE_DETAIL_LIMIT = 10
 
 # Display constants: the mark shown before highlighted counterparts, the dash
 # for missing values and the fallback text for missing status or labels.
-HIGHLIGHT_FLAG = "\U0001F1F8\U0001F1EA"  # regional-indicator pair S, E
+HIGHLIGHT_FLAG = "🇸🇪"
 DASH = "—"
 UNKNOWN = "Unknown"
 

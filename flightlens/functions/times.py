@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightlens.config import FEEDS
+from flightlens.config import EVENT_TIMES
 
 # ISO-8601 instant as the provider sends it: date, 'T', time with seconds, an
 # optional fraction of one to six digits, and a zone ('Z' or +hh:mm / -hh:mm).
@@ -45,16 +47,16 @@ def text_fallback(first: Column | str, second: Column | str) -> Column:
     return F.when(non_empty(first), first).otherwise(col_of(second))
 
 
-def event_time(feed: Column | str = "feed", parsed=parse_instant) -> Column:
+def event_time(feed: Column | str = "feed", parsed=parse_instant, feeds: Iterable[str] = tuple(EVENT_TIMES)) -> Column:
     """Event time of a record version: first parseable field of its feed's list.
 
     Each field is parsed on its own, so junk in the actual gate time falls
-    through to the actual runway time.  Unknown feeds give null.
+    through to the actual runway time.  Feeds other than ``feeds`` give null.
     """
     feed = col_of(feed)
     expr = None
-    for name, spec in FEEDS.items():
-        value = F.coalesce(*[parsed(F.col(f)) for f in spec.event_fields])
+    for name in feeds:
+        value = F.coalesce(*[parsed(F.col(f)) for f in EVENT_TIMES[name]])
         expr = F.when(feed == name, value) if expr is None else expr.when(feed == name, value)
     return expr
 

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.config import EVENT_FIELDS
 from flightlens.functions import display as D
 from flightlens.functions import times as T
 from flightlens.operators.counts import live_movements
@@ -32,9 +33,7 @@ def approx_delay_quantiles(records: DataFrame, rank_error: float = 0.01,
 
 def approx_distinct_flights(records: DataFrame, relative_sd: float = 0.005) -> DataFrame:
     """Approximate distinct flight ids per hub and UTC event day (HyperLogLog++, all feeds)."""
-    fields = ("actual_in", "actual_on", "scheduled_in", "scheduled_on",
-              "actual_out", "actual_off", "scheduled_out", "scheduled_off")
-    rows = records.where(F.col("fa_flight_id").isNotNull()).select("airport", "feed", "fa_flight_id", *fields)
+    rows = records.where(F.col("fa_flight_id").isNotNull()).select("airport", "feed", "fa_flight_id", *EVENT_FIELDS)
     rows = rows.select("airport", "fa_flight_id", F.to_date(T.event_time()).alias("day")).where(
         F.col("day").isNotNull())
     return rows.groupBy("airport", "day").agg(

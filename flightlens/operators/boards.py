@@ -5,55 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.config import DASH, DIRECTION_FEEDS, LIVE_FEEDS
+from flightlens.config import DASH, LIVE_FEEDS, TIME_FIELDS
 from flightlens.functions import display as D
 from flightlens.functions import times as T
 from flightlens.operators.common import Instant, join_dimension
 from flightlens.operators.ordering import number_rows
-from flightlens.operators.versions import latest_records, with_event_time
-from flightlens.operators.windows import daily_windows, in_feed_windows, trailing_windows
-
-SIDE_FIELDS = {
-    "arrival": ("scheduled_in", "estimated_in", "actual_in", "scheduled_on", "estimated_on", "actual_on"),
-    "departure": ("scheduled_out", "estimated_out", "actual_out", "scheduled_off", "estimated_off", "actual_off"),
-}
-EVENT_FIELDS = ("actual_in", "actual_on", "scheduled_in", "scheduled_on",
-                "actual_out", "actual_off", "scheduled_out", "scheduled_off")
-HISTORY_DAYS_SHOWN = 10
-
+from flightlens.operators.windows import daily_windows, latest_in_windows, trailing_windows
 
-def windowed_latest(records: DataFrame, windows: dict, columns) -> DataFrame:
-    """Latest versions of the windows' feeds whose event time lies in their feed's window."""
-    cols = list(dict.fromkeys([*columns, *EVENT_FIELDS]))
-    latest = with_event_time(latest_records(records, cols, feeds=tuple(windows)))
-    return in_feed_windows(latest, windows)
+HISTORY_DAYS_SHOWN = 10
 
 
-def daily_board_rows(records: DataFrame, now: Instant, direction: str) -> DataFrame:
-    """Daily board of one direction: its live feed over the past 24 hours and its
-    scheduled feed over the next 24, latest versions only.
+def both_boards(records: DataFrame, now: Instant) -> DataFrame:
+    """The daily boards of both directions: live feeds over the past 24 hours and scheduled
+    feeds over the next 24, latest versions only.
 
-    Times are gate text unless null or empty, else runway text, then parsed,
-    so junk gate text gives null even where a runway time exists.
+    ``code`` is the counterpart's.  Times are gate text unless null or empty, else runway
+    text, then parsed, so junk gate text gives null even where a runway time exists.
     """
-    feeds = DIRECTION_FEEDS[direction]
-    windows = {f: w for f, w in daily_windows(now).items() if f in feeds}
-    side = "in" if direction == "arrival" else "out"
-    code_name = "origin" if direction == "arrival" else "destination"
-    df = windowed_latest(records, windows, ["ident", "status", code_name, *SIDE_FIELDS[direction]])
-    return df.select(
-        "fetch_seq", "airport", "feed", "fa_flight_id", "fetched_at", "ident",
-        D.airport_code(F.col(code_name)).alias(code_name),
-        *[T.side_instant(k, direction=direction).alias(f"{k}_{side}") for k in ("scheduled", "estimated", "actual")],
-        "status", "effective_time")
+    rows = latest_in_windows(records, daily_windows(now), ["ident", "status", "origin", "destination", *TIME_FIELDS])
+    return rows.select("fetch_seq", "airport", "feed", T.direction_of().alias("direction"), "fa_flight_id", "fetched_at",
+                       "ident", D.airport_code(D.counterpart()).alias("code"),
+                       *[T.side_instant(k).alias(k) for k in ("scheduled", "estimated", "actual")], "status")
 
 
 def arrivals_board(records: DataFrame, now: Instant) -> DataFrame:
-    return daily_board_rows(records, now, "arrival")
+    """The arrivals of ``both_boards``; only columns about arrivals are read."""
+    windows = {f: w for f, w in daily_windows(now).items() if f in ("arrivals", "scheduled_arrivals")}
+    fields = [f for f in TIME_FIELDS if f.endswith(("_in", "_on"))]
+    rows = latest_in_windows(records, windows, ["ident", "status", "origin", *fields])
+    return rows.withColumns({"origin": D.airport_code(F.col("origin")),
+                             **{f"{k}_in": T.side_instant(k, direction="arrival") for k in ("scheduled", "estimated", "actual")}})
 
 
 def departures_board(records: DataFrame, now: Instant) -> DataFrame:
-    return daily_board_rows(records, now, "departure")
+    """The departures of ``both_boards``; only columns about departures are read."""
+    windows = {f: w for f, w in daily_windows(now).items() if f in ("departures", "scheduled_departures")}
+    fields = [f for f in TIME_FIELDS if f.endswith(("_out", "_off"))]
+    rows = latest_in_windows(records, windows, ["ident", "status", "destination", *fields])
+    return rows.withColumns({"destination": D.airport_code(F.col("destination")),
+                             **{f"{k}_out": T.side_instant(k, direction="departure") for k in ("scheduled", "estimated", "actual")}})
 
 
 def board_sort_keys(scheduled: Column | str) -> list[Column]:
@@ -81,41 +71,23 @@ def history_rank(sort_time: Column | str) -> Column:
                     "fetched_at", "fetch_seq")
 
 
-def both_boards(records: DataFrame, now: Instant) -> DataFrame:
-    """Both daily boards in one frame with neutral column names
-    (``code, scheduled, estimated, actual``) and a ``direction`` column."""
-    parts = []
-    for direction in ("arrival", "departure"):
-        side = "in" if direction == "arrival" else "out"
-        code = "origin" if direction == "arrival" else "destination"
-        b = daily_board_rows(records, now, direction)
-        parts.append(b.select("fetch_seq", "airport", "feed", F.lit(direction).alias("direction"),
-                              "fa_flight_id", "fetched_at", "ident", F.col(code).alias("code"),
-                              F.col(f"scheduled_{side}").alias("scheduled"),
-                              F.col(f"estimated_{side}").alias("estimated"),
-                              F.col(f"actual_{side}").alias("actual"), "status"))
-    return parts[0].unionByName(parts[1])
-
-
-def board_order(records: DataFrame, now: Instant) -> DataFrame:
+def board_order(boards: DataFrame) -> DataFrame:
     """Row number per (airport, feed) in board order."""
-    boards = both_boards(records, now)
     return number_rows(boards, ["airport", "feed"], board_sort_keys("scheduled"))
 
 
-def combine_boards(records: DataFrame, now: Instant) -> DataFrame:
+def combine_boards(boards: DataFrame) -> DataFrame:
     """Per (airport, direction): the live board, then the scheduled board, each in board
     order; ``board_seq`` 1 is live and 2 scheduled, ``position`` numbers the stack."""
-    boards = both_boards(records, now).withColumn(
+    boards = boards.withColumn(
         "board_seq", F.when(F.col("feed").isin(*LIVE_FEEDS), F.lit(1)).otherwise(F.lit(2)))
     return number_rows(boards, ["airport", "direction"],
                        [F.col("board_seq").asc()] + board_sort_keys("scheduled"), name="position")
 
 
-def board_display(records: DataFrame, hubs: DataFrame, now: Instant) -> DataFrame:
+def board_display(boards: DataFrame, hubs: DataFrame) -> DataFrame:
     """Boards as display text in each hub's zone, with the flag before highlighted codes."""
-    boards = join_dimension(both_boards(records, now),
-                            hubs.select("airport", "time_zone", "highlight_prefix"), "airport")
+    boards = join_dimension(boards, hubs.select("airport", "time_zone", "highlight_prefix"), "airport")
     hl = D.highlighted("code", "highlight_prefix")
     return boards.select(
         "fetch_seq", "airport", "feed",
@@ -136,7 +108,7 @@ def history_rows(records: DataFrame, hubs: DataFrame, now: Instant, days: int =
     """
     windows = trailing_windows(now, days, LIVE_FEEDS)
     cols = ["ident", "registration", "aircraft_type", "status", "cancelled", "diverted", "origin", "destination"]
-    df = windowed_latest(records, windows, cols)
+    df = latest_in_windows(records, windows, [*cols, *TIME_FIELDS])
     df = join_dimension(df, hubs.select("airport", "time_zone", "highlight_prefix"), "airport")
     cp = D.counterpart()
     shown_ident = D.dash_if_missing("ident")

@@ -5,32 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.config import FEEDS, LIVE_FEEDS, ON_TIME_TOLERANCE_MINUTES
+from flightlens.config import LIVE_FEEDS, ON_TIME_TOLERANCE_MINUTES, SCHEDULED_FEEDS
 from flightlens.functions import times as T
 from flightlens.operators.common import Instant, join_dimension
-from flightlens.operators.versions import latest_records, with_event_time
-from flightlens.operators.windows import daily_windows, in_feed_windows, trailing_windows
+from flightlens.operators.versions import latest_records
+from flightlens.operators.windows import latest_in_windows, trailing_windows
 
-EVENT_FIELDS = ("actual_in", "actual_on", "scheduled_in", "scheduled_on",
-                "actual_out", "actual_off", "scheduled_out", "scheduled_off")
 
-
-def windowed(records: DataFrame, windows: dict, columns=()) -> DataFrame:
-    latest = with_event_time(latest_records(records, [*columns, *EVENT_FIELDS], feeds=tuple(windows)))
-    return in_feed_windows(latest, windows)
-
-
-def feed_counts(records: DataFrame, hubs: DataFrame, now: Instant) -> DataFrame:
-    """Flights in each daily-report section per hub; sections without flights count 0."""
-    counts = windowed(records, daily_windows(now)).groupBy("airport", "feed").agg(F.count(F.lit(1)).alias("flights"))
-    sections = hubs.select("airport", F.explode(F.array(*[F.lit(f) for f in FEEDS])).alias("feed"))
+def feed_counts(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Rows of the daily boards per hub and feed; feeds without any count 0."""
+    counts = rows.groupBy("airport", "feed").agg(F.count(F.lit(1)).alias("flights"))
+    feeds = F.array(*[F.lit(f) for f in LIVE_FEEDS + SCHEDULED_FEEDS])
+    sections = hubs.select("airport", F.explode(feeds).alias("feed"))
     return (join_dimension(counts, sections, ["airport", "feed"], "right")
             .select("airport", "feed", F.coalesce("flights", F.lit(0)).alias("flights")))
 
 
 def ident_counts(records: DataFrame, now: Instant, days: int = 10) -> DataFrame:
     """Distinct idents (null counted as one value) and rows per hub and feed over the window."""
-    rows = windowed(records, trailing_windows(now, days), ["ident"])
+    rows = latest_in_windows(records, trailing_windows(now, days), ["ident"])
     per_ident = rows.groupBy("airport", "feed", "ident").agg(F.count(F.lit(1)).alias("n"))
     return per_ident.groupBy("airport", "feed").agg(F.count(F.lit(1)).alias("idents"),
                                                      F.sum("n").alias("rows"))

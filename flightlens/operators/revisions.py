@@ -6,14 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.config import LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS, SCHEDULED_FEEDS
+from flightlens.config import EVENT_FIELDS, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS, SCHEDULED_FEEDS
 from flightlens.functions import times as T
 from flightlens.operators.ordering import number_rows
 from flightlens.operators.versions import VERSION_KEY, distinct_versions, latest_records
 
-EVENT_FIELDS = ("actual_in", "actual_on", "scheduled_in", "scheduled_on",
-                "actual_out", "actual_off", "scheduled_out", "scheduled_off")
-
 
 def seconds_between(later, earlier):
     """Whole seconds from ``earlier`` to ``later`` (rounded down)."""

@@ -30,6 +30,14 @@ def distinct_versions(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
+def newest_of(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row with the greatest ``order`` of each ``key``."""
+    values = [c for c in df.columns if c not in key]
+    order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+    newest = df.groupBy(*key).agg(F.max_by(F.struct(*values), order_struct).alias("_winner"))
+    return newest.select(*key, "_winner.*").select(*df.columns)
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str],
                    id_col: str = "fa_flight_id") -> DataFrame:
     """Keep the row with the greatest ``order`` per ``key``; rows with a null ``id_col`` are all
@@ -41,15 +49,8 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | s
     null-id rows share no key, so they are only freed of copies (``distinct``)
     instead of being funnelled into one group.
     """
-    key = list(key)
-    values = [c for c in df.columns if c not in key]
-    order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    keyed = (df.where(F.col(id_col).isNotNull())
-             .groupBy(*key)
-             .agg(F.max_by(F.struct(*values), order_struct).alias("_winner"))
-             .select(*key, "_winner.*"))
     loose = df.where(F.col(id_col).isNull()).distinct()
-    return keyed.unionByName(loose).select(*df.columns)
+    return newest_of(df.where(F.col(id_col).isNotNull()), key, order).unionByName(loose)
 
 
 def latest_versions(records: DataFrame) -> DataFrame:

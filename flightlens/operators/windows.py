@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.config import (DAILY_WINDOW_SECONDS, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS,
+from flightlens.config import (DAILY_WINDOW_SECONDS, EVENT_TIMES, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS,
                                SCHEDULED_FEEDS)
+from flightlens.functions.times import event_time
 from flightlens.operators.common import Instant, instant_lit, to_instant
+from flightlens.operators.versions import VERSION_KEY, VERSION_ORDER, newest_of
 
 Window = tuple[dt.datetime, dt.datetime]
 
@@ -29,11 +32,29 @@ def trailing_windows(now: Instant, days: int, feeds=LIVE_FEEDS + SCHEDULED_FEEDS
 def in_feed_windows(df: DataFrame, windows: dict[str, Window], time_col: str = "effective_time") -> DataFrame:
     """Rows of the listed feeds whose ``time_col`` lies in their feed's window, ends included.
     Rows with a null time are never selected."""
-    cond = None
-    for feed, (start, end) in windows.items():
-        c = (F.col("feed") == feed) & F.col(time_col).between(instant_lit(start), instant_lit(end))
-        cond = c if cond is None else (cond | c)
-    return df.where(F.col("feed").isin(*windows)).where(cond)
+    start, end = F.lit(None).cast("timestamp"), F.lit(None).cast("timestamp")
+    for feed, (first, last) in windows.items():
+        start = F.when(F.col("feed") == feed, instant_lit(first)).otherwise(start)
+        end = F.when(F.col("feed") == feed, instant_lit(last)).otherwise(end)
+    return df.where(F.col("feed").isin(*windows) & F.col(time_col).between(start, end))
+
+
+def latest_in_windows(records: DataFrame, windows: dict[str, Window], columns: Sequence[str] = ()) -> DataFrame:
+    """Latest versions, with ``columns`` and ``effective_time``, whose event time lies in their feed's window.
+
+    Only flights with some version in the window go through the latest-version
+    step.  That loses none: a latest version in the window is such a version.
+    Versions without a flight id stand alone, so for them the window decides at once.
+    """
+    rows = records.where(F.col("feed").isin(*windows))
+    times = [field for feed in windows for field in EVENT_TIMES[feed]]
+    rows = rows.select(*dict.fromkeys(["fetch_seq", *VERSION_KEY, "fetched_at", *columns, *times]))
+    event = {"effective_time": event_time(feeds=windows)}
+    inside = in_feed_windows(rows.withColumns(event), windows)
+    flights = inside.where(F.col("fa_flight_id").isNotNull()).select(*VERSION_KEY).distinct()
+    latest = newest_of(rows.join(flights, [*VERSION_KEY], "left_semi").select(*rows.columns), VERSION_KEY, VERSION_ORDER)
+    loose = inside.where(F.col("fa_flight_id").isNull()).distinct()
+    return in_feed_windows(latest.withColumns(event), windows).unionByName(loose)
 
 
 def report_windows(hubs: DataFrame, now: Instant) -> DataFrame:

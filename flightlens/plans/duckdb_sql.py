@@ -6,7 +6,7 @@ from these fragments.  The SQL runs over views named like the tables.
 
 from __future__ import annotations
 
-from flightlens.config import FEEDS
+from flightlens.config import EVENT_TIMES
 
 ISO_INSTANT_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})"
 POSITION_RE = r"L[ \t\n\x0B\f\r]+(-?[0-9]+(\.[0-9]*)?)[ \t\n\x0B\f\r]+(-?[0-9]+(\.[0-9]*)?)"
@@ -28,8 +28,8 @@ def fallback(a: str, b: str) -> str:
 
 def event_time() -> str:
     arms = " ".join(
-        f"WHEN '{name}' THEN coalesce({', '.join(ts(f) for f in spec.event_fields)})"
-        for name, spec in FEEDS.items())
+        f"WHEN '{name}' THEN coalesce({', '.join(ts(f) for f in fields)})"
+        for name, fields in EVENT_TIMES.items())
     return f"(CASE feed {arms} END)"
 
 
@@ -75,7 +75,7 @@ def label(ref: str, prefix: str) -> str:
     lat = f"CAST(CAST(regexp_extract({code}, '{POSITION_RE}', 1) AS DECIMAL(38,2)) AS VARCHAR)"
     lon = f"CAST(CAST(regexp_extract({code}, '{POSITION_RE}', 3) AS DECIMAL(38,2)) AS VARCHAR)"
     return (f"(CASE WHEN {is_position(code)} THEN 'In flight near ' || {lat} || ', ' || {lon} "
-            f"WHEN {highlighted(code, prefix)} THEN '\U0001F1F8\U0001F1EA ' || {base} ELSE {base} END)")
+            f"WHEN {highlighted(code, prefix)} THEN '🇸🇪 ' || {base} ELSE {base} END)")
 
 
 #: whole-row copies once

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.config import EVENT_FIELDS
 from flightlens.operators import counts as C
 from flightlens.operators import revisions as R
 from flightlens.operators import versions as V
@@ -34,7 +35,7 @@ LATEST_VERSION_SQL = f"{Q.ARCHIVE_CTES} SELECT fetch_seq, airport, feed, fa_flig
 
 def window_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived latest versions whose event time lies in each request's window."""
-    latest = V.with_event_time(V.latest_records(_records(spark, data_dir), C.EVENT_FIELDS))
+    latest = V.with_event_time(V.latest_records(_records(spark, data_dir), EVENT_FIELDS))
     archive = latest.withColumn("event_date", F.to_date("effective_time"))
     requests = tables.fetch_requests(spark, data_dir)
     return W.window_filter(archive, requests).select("request_id", "fetch_seq", "effective_time")
@@ -64,7 +65,8 @@ REPORT_WINDOWS_SQL = (
 
 def feed_counts(spark: SparkSession, data_dir: str, now=AS_OF) -> DataFrame:
     """Flights in each of the four daily-report sections per hub, zeros included."""
-    return C.feed_counts(_records(spark, data_dir), tables.hubs(spark, data_dir), now)
+    rows = W.latest_in_windows(_records(spark, data_dir), W.daily_windows(now))
+    return C.feed_counts(rows, tables.hubs(spark, data_dir))
 
 
 FEED_COUNTS_SQL = (
@@ -86,7 +88,7 @@ IDENT_COUNTS_SQL = (f"{Q.ARCHIVE_CTES} SELECT airport, feed, (count(DISTINCT ide
 
 def feed_reconciliation(spark: SparkSession, data_dir: str, now=AS_OF, days: int = 10) -> DataFrame:
     """Each ident of the window classed live only, scheduled only or both, per hub and direction."""
-    rows = C.windowed(_records(spark, data_dir), W.trailing_windows(now, days), ["ident"])
+    rows = W.latest_in_windows(_records(spark, data_dir), W.trailing_windows(now, days), ["ident"])
     return classify_idents(rows)
 
 

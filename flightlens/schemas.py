@@ -89,9 +89,3 @@ ARCHIVE = T.StructType(
 #: the lists a response page may carry, each element kept as JSON text
 PAGE_LISTS = T.StructType([T.StructField(f, T.ArrayType(S)) for f in
                            ("arrivals", "departures", "scheduled_arrivals", "scheduled_departures")])
-
-REQUESTS = T.StructType([
-    T.StructField("airport", S), T.StructField("feed", S),
-    T.StructField("window_start", TS), T.StructField("window_end", TS),
-    T.StructField("buffer_seconds", L), T.StructField("clamped", B),
-])

@@ -22,8 +22,10 @@ def snapshot_name(now: Instant) -> F.Column:
 
 def export_snapshot(spark: SparkSession, rows: DataFrame, folder: str, now: Instant) -> DataFrame:
     """Write ``rows`` (flight-record versions) as ``csv/`` and ``json/`` folders, one
-    sub-folder per hub, feed and snapshot, and return the CSV rows read back."""
-    named = rows.withColumn("snapshot", snapshot_name(now))
+    sub-folder per hub, feed and snapshot, and return the CSV rows read back.
+
+    Rows are rebalanced by hub and feed first: a small hub gets one file, a busy one several tasks."""
+    named = rows.withColumn("snapshot", snapshot_name(now)).hint("rebalance", F.col("airport"), F.col("feed"))
     board = named.select(
         "fetch_seq", "ident", D.airport_code(D.counterpart()).alias("counterpart"),
         *[T.side_instant(k).alias(k) for k in ("scheduled", "estimated", "actual")],
@@ -38,5 +40,5 @@ def export_snapshot(spark: SparkSession, rows: DataFrame, folder: str, now: Inst
 
 def window_rows(records: DataFrame, start: Instant, end: Instant, feeds) -> DataFrame:
     """Versions (copies once, no version deduplication) of ``feeds`` whose event time is in [start, end]."""
-    df = records.where(F.col("feed").isin(*feeds)).dropDuplicates(["fetch_seq"])
-    return df.where(T.event_time().between(instant_lit(start), instant_lit(end)))
+    df = records.where(F.col("feed").isin(*feeds) & T.event_time().between(instant_lit(start), instant_lit(end)))
+    return df.dropDuplicates(["fetch_seq"])
