@@ -27,14 +27,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import spans
-
 #: the split pattern of the 50k byte-level vocabularies
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: parts whose ids are remembered by each Python worker
 REMEMBERED = 200_000
-#: characters split at a time, and bytes of text encoded together
-BLOCK, TOGETHER = 1 << 18, 3 << 20
+#: characters split at a time, new parts that wait for a merge, and bytes of them merged together
+BLOCK, WAITING, TOGETHER = 1 << 18, 100_000, 4 << 20
 #: white space after something else always starts a new part
 CUT = regex.compile(r"(?<=\S)\s")
 
@@ -125,8 +123,9 @@ class Codec:
         look(np.arange(size, dtype=np.int32))
         while queue.used:
             rank, places = queue.take()
-            places = np.unique(places[pair[places] == rank])
+            places = np.sort(places[pair[places] == rank])
             if len(places) > 1:
+                places = places[np.append(True, places[1:] != places[:-1])]
                 # of pairs that overlap, as in a run of one letter, every second one merges
                 begins = np.append(True, places[1:] != after[places[:-1]])
                 at = np.arange(len(places))
@@ -138,7 +137,7 @@ class Codec:
             token[places], after[places], before[end] = rank, end, places
             pair[gone], part[gone] = -1, -2
             left = before[places]
-            look(np.unique(np.concatenate([places, left[left >= 0]])))
+            look(np.concatenate([places, left[left >= 0]]))
         kept = part[:size] >= 0
         ends = np.cumsum(np.bincount(part[:size][kept], minlength=len(parts))) * 4
         ids = token[:size][kept].astype("<u4").tobytes()
@@ -155,19 +154,39 @@ class Codec:
             start = end
         return np.concatenate(found)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.numbers) > REMEMBERED:
-            self.numbers, self.ids = Numbers(), []
-        parts = [self.parts(text) for text in texts]
+    def merge_in_turn(self, parts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each part, in merges of bounded size; a longer part stands alone."""
+        start = size = 0
+        for i, part in enumerate(parts):
+            if size and size + len(part) > TOGETHER:
+                yield from self.merge(parts[start:i])
+                start, size = i, 0
+            size += len(part)
+        if size:
+            yield from self.merge(parts[start:])
+
+    def join(self, texts: list[np.ndarray]) -> Iterator[bytes]:
+        """The ids of texts that are given by the numbers of their parts; new parts are merged first."""
         new = [p.encode() for p in itertools.islice(self.numbers, len(self.ids), None)]
         whole = [self.ranks.get(p) for p in new]
-        merged = iter(self.merge([p for p, rank in zip(new, whole, strict=True) if rank is None]))
+        merged = self.merge_in_turn([p for p, rank in zip(new, whole, strict=True) if rank is None])
         self.ids += [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
-        return [b"".join(map(self.ids.__getitem__, own.tolist())) for own in parts]
+        for own in texts:
+            yield b"".join(map(self.ids.__getitem__, own.tolist()))
+        if len(self.numbers) > REMEMBERED:
+            self.numbers, self.ids = Numbers(), []
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return list(self.join([self.parts(text) for text in texts]))
 
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
-        for part in spans.slices(texts, TOGETHER):
-            yield from self.encode(part.fill_null("").to_pylist())
+        waiting = []
+        for text in texts:
+            waiting.append(self.parts(text.as_py() or ""))
+            if len(self.numbers) - len(self.ids) > WAITING:
+                yield from self.join(waiting)
+                waiting = []
+        yield from self.join(waiting)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
