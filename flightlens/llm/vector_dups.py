@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
 A filter is a direction; it holds the vectors within a cap around it.  The
-directions are the pairs of two random codes, one for each half of the (rotated)
-vector, so a vector's list of filters is found from the scores of two small
-codes instead of all directions.  Vectors that share a filter are compared
-exactly.
+directions come in rotations: those of one rotation are the sums of two random
+codes in orthogonal subspaces, so a vector's filters are found from the scores
+of two small codes instead of all directions.  Rotations are independent of
+each other, and there are as many as it takes for nearly every two similar
+vectors to share a filter.  Vectors that share a filter are compared exactly.
 """
 
 from __future__ import annotations
@@ -20,38 +21,77 @@ from pyspark.sql import functions as F
 
 from flightlens.llm import spans
 from flightlens.operators.graph import connected_components
-from flightlens.session import work_path
+from flightlens.session import stored, work_path
 
 #: vectors of one filter that meet in one task; a larger filter is split into pairs of parts
 PART = 2048
+#: random vectors that a filter holds on average, whatever the size of the table
+MEMBERS = 1024
+#: random pairs that tell how many rotations are needed
+TRIALS = 4096
+
+
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+
+
+def random_pairs(random: np.random.Generator, count: int, size: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors in random directions, and for each another one at the given ``cosine``."""
+    one, other = (scaled(random.standard_normal((count, size))) for _ in range(2))
+    across = scaled(other - (other * one).sum(axis=1, keepdims=True) * one)
+    return one, scaled(cosine * one + math.sqrt(max(0, 1 - cosine**2)) * across) if size > 1 else one
 
 
 class Caps:
-    """The filters for vectors of ``size`` components; a random vector is in ``lists`` of them on average."""
+    """The filters for ``count`` vectors of ``size`` components.
 
-    def __init__(self, size: int, count: int, lists: float):
-        self.side = max(16, 1 << math.ceil(math.log2(max(count, 1)) / 2))
+    Two vectors at ``cosine`` have no filter in common with a chance of about ``missed``; closer ones
+    with a smaller chance.  Few vectors are all in one filter.
+    """
+
+    def __init__(self, size: int, count: int, cosine: float, missed: float):
+        self.side, self.least, self.codes = 1, 0.0, []
+        if count <= MEMBERS:
+            self.codes.append((np.zeros((size, 1)), np.zeros((size, 1))))
+            return
         random = np.random.default_rng(size)
-        self.turn = np.linalg.qr(random.standard_normal((size, size)))[0]
-        self.half = (size + 1) // 2
-        self.codes = []
-        for width in (self.half, size - self.half):
-            code = random.standard_normal((width, self.side))
-            self.codes.append(code / np.maximum(np.linalg.norm(code, axis=0), 1e-12) * math.sqrt(width / size))
-        share = min(0.5, lists / self.side**2)
-        self.least = NormalDist().inv_cdf(1 - share) / math.sqrt(size)
-
-    def of(self, unit: np.ndarray) -> list[np.ndarray]:
-        """The ascending filter numbers of each unit vector."""
-        turned = unit @ self.turn
-        left, right = turned[:, :self.half] @ self.codes[0], turned[:, self.half:] @ self.codes[1]
-        found = []
-        for a, b in zip(left, right, strict=True):
-            first = np.flatnonzero(a >= self.least - b.max())
-            second = np.flatnonzero(b >= self.least - a.max())
-            i, j = np.nonzero(a[first, None] + b[second] >= self.least)
-            found.append((first[i] * self.side + second[j]).astype(np.int32))
-        return found
+        one, other = random_pairs(random, TRIALS, size, cosine)
+        # a cap narrower than the pairs are wide would hold none of them
+        self.least = min(NormalDist().inv_cdf(1 - MEMBERS / count) / math.sqrt(size), cosine)
+        share = max(MEMBERS / count, (one[:, 0] >= self.least).mean())
+        # half a filter a rotation: many small rotations depend less on how a vector lies to each
+        self.side = math.ceil(math.sqrt(0.5 / share))
+        # a third of the rotations leaves the cube root of the chance, which fewer trials tell well
+        while len(one) > missed ** (1 / 3) * TRIALS:
+            self.codes.append(self.rotation(random, size))
+            a, b = (row * self.side**2 + cap for row, cap in (self.turn(v, *self.codes[-1]) for v in (one, other)))
+            apart = np.ones(len(one), bool)
+            apart[np.intersect1d(a, b) // self.side**2] = False
+            one, other = one[apart], other[apart]
+        self.codes += [self.rotation(random, size) for _ in range(2 * len(self.codes))]
+
+    def rotation(self, random: np.random.Generator, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Two codes whose sums are unit vectors."""
+        basis = np.linalg.qr(random.standard_normal((size, min(size, 2 * self.side))))[0]
+        half, codes = (basis.shape[1] + 1) // 2, []
+        for part in (basis[:, :half], basis[:, half:]):
+            code = random.standard_normal((part.shape[1], self.side))
+            code /= np.maximum(np.linalg.norm(code, axis=0), 1e-300)
+            codes.append(part @ code * math.sqrt(part.shape[1] / basis.shape[1]))
+        return codes[0], codes[1]
+
+    def turn(self, unit: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``unit`` and numbers of the filters of one rotation that they are in."""
+        left, right = unit @ first, unit @ second
+        row, i = np.nonzero(left >= self.least - right.max(axis=1, keepdims=True))
+        at, j = np.nonzero(left[row, i][:, None] + right[row] >= self.least)
+        return row[at], i[at] * self.side + j
+
+    def of(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``unit`` and numbers of the filters that they are in."""
+        found = [self.turn(unit, *codes) for codes in self.codes]
+        return (np.concatenate([row for row, _ in found]),
+                np.concatenate([cap + k * self.side**2 for k, (_, cap) in enumerate(found)]))
 
 
 def unit_vectors(column: pa.Array, size: int) -> np.ndarray:
@@ -66,11 +106,10 @@ def filter_links(size: int, least: float):
     A pair that shares several filters counts in the first of them only.
     """
 
-    def earlier(caps: list[list[int]], members: np.ndarray, own: int) -> np.ndarray:
-        """For each two members: whether they also share a filter before ``own``."""
-        at = np.repeat(np.arange(len(members)), [len(caps[k]) for k in members])
-        flat = np.concatenate([caps[k] for k in members])
-        at, flat = at[flat < own], flat[flat < own]
+    def earlier(before: pa.Array) -> np.ndarray:
+        """For each two members: whether they also share one of the filters ``before`` this one."""
+        members = np.arange(len(before))
+        at, flat = np.repeat(members, before.value_lengths().to_numpy()), before.flatten().to_numpy()
         _, column, count = np.unique(flat, return_inverse=True, return_counts=True)
         at, column = at[count[column] > 1], np.unique(column[count[column] > 1], return_inverse=True)[1]
         seen = np.zeros((len(members), len(members)), bool)
@@ -103,7 +142,7 @@ def filter_links(size: int, least: float):
                     break
                 root = new
             members, place = np.unique(np.concatenate([i, j]), return_inverse=True)
-            seen = earlier(rows["caps"].to_pylist(), members, rows["cap"][0].as_py())
+            seen = earlier(rows["before"].combine_chunks().take(pa.array(members)))
             fresh = ~seen[place[:len(i)], place[len(i):]]
             i, j = i[fresh], j[fresh]
             copies = rows["copies"].to_numpy()
@@ -114,13 +153,14 @@ def filter_links(size: int, least: float):
     return links
 
 
-def near_duplicates(df: DataFrame, least: float = 0.9, lists: float = 32, vec_id: str = "vec_id",
+def near_duplicates(df: DataFrame, least: float = 0.9, missed: float = 0.001, vec_id: str = "vec_id",
                     embedding: str = "embedding") -> DataFrame:
     """``n_links``, ``component_id`` and ``kept`` of each vector, beside its ``vec_id``.
 
     Vectors are linked when their cosine is at least ``least``; every link is computed exactly, and pairs
-    that share no filter are missed (well under 1% at 0.9 with 32 ``lists``).  The number of filters follows
-    the number of vectors, so a filter's size does not grow with the table.  ``component_id`` is the smallest
+    that share no filter are missed: about ``missed`` of those at ``least`` itself, fewer of the closer ones,
+    in tables of any size.  The number of filters follows the number of vectors, so a filter's size does not
+    grow with the table.  ``component_id`` is the smallest
     id that links lead to, ``kept`` marks the vector with that id.  Equal vectors are linked with each other
     and compared with others only once.
 
@@ -130,25 +170,25 @@ def near_duplicates(df: DataFrame, least: float = 0.9, lists: float = 32, vec_id
     """
     spark = df.sparkSession
     all_rows = df.select(F.col(vec_id).alias("id"), F.col(embedding).alias("embedding"))
-    size, count = all_rows.agg(F.max(F.size("embedding")), F.count(F.lit(1))).first()
+    size = all_rows.agg(F.max(F.size("embedding"))).first()[0]
     sound = (F.col("id").isNotNull() & (F.size("embedding") == (size or 0)) & F.exists("embedding", lambda x: x != 0)
              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     sets = (all_rows.where(sound).groupBy("embedding")
             .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    path = work_path(spark, "vectors")
-    sets.write.parquet(path)
-    sets = spark.read.parquet(path)
-    if size is None or size < 2:
-        lists = 0
-    filters = Caps(max(size or 0, 2), count, max(lists, 1e-9))
+    sets = stored(sets, "vectors")
+    filters = Caps(size, sets.count(), least, missed) if size else None
 
     @F.arrow_udf("array<int>")
     def caps(vectors: pa.Array) -> pa.Array:
-        return pa.array(filters.of(unit_vectors(vectors, size)), pa.list_(pa.int32()), size=len(vectors))
-
-    listed = sets.withColumn("caps", caps("embedding"))
-    listed = listed.withColumn("cap", F.explode("caps")).repartition("cap")
-    shared = listed.groupBy("cap").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
+        row, cap = filters.of(unit_vectors(vectors, size))
+        order = np.lexsort((cap, row))
+        return spans.lists(cap[order], np.bincount(row, minlength=len(vectors)), pa.int32())
+
+    members = sets.select(F.explode(caps("embedding")).alias("cap")).groupBy("cap").agg(F.count(F.lit(1)).alias("members"))
+    # read from a file, so that its size is known and a small table is not joined by a shuffle of the vectors
+    shared = stored(members.where(F.col("members") > 1), "vector-filters")
+    listed = sets.withColumn("caps", caps("embedding")).select("*", F.posexplode("caps").alias("place", "cap"))
+    listed = listed.withColumn("before", F.slice("caps", F.lit(1), F.col("place"))).drop("caps", "place")
     dealt = spans.in_parts(listed.join(shared, "cap"), "cap", "id", PART)
     kind = dict(sets.dtypes)["id"]
     path = work_path(spark, "vector-links")

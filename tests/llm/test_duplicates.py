@@ -179,6 +179,24 @@ def test_pairs_in_several_filters_count_once(spark, monkeypatch):
         {(39, 0, True), (39, 0, False)}
 
 
+@pytest.mark.parametrize("count", [2_000, 50_000, 1_000_000])
+def test_isolated_pairs_share_a_filter_in_tables_of_any_size(count):
+    pairs = 20_000
+    one, other = vector_dups.random_pairs(np.random.default_rng(8), pairs, 64, 0.9)
+    assert np.allclose((one * other).sum(axis=1), 0.9)
+    filters = vector_dups.Caps(64, count, 0.9, 0.001)
+    a, b = (row * 2**32 + cap for row, cap in map(filters.of, (one, other)))
+    assert len(np.unique(np.intersect1d(a, b) // 2**32)) >= 0.997 * pairs
+
+
+def test_links_found_in_many_filters(spark, monkeypatch):
+    monkeypatch.setattr(vector_dups, "MEMBERS", 20)
+    one, other = vector_dups.random_pairs(np.random.default_rng(9), 300, 32, 0.92)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate([*one, *other])], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dups.near_duplicates(table).collect()}
+    assert sum(got[i] == got[i + 300] == (1, i) for i in range(300)) >= 297
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert ngram_join.similar_groups(none).collect() == lines.drop_common_lines(none).collect() == []
