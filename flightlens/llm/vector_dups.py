@@ -94,13 +94,14 @@ class Caps:
                 np.concatenate([cap + k * self.side**2 for k, (_, cap) in enumerate(found)]))
 
 
-def unit_vectors(column: pa.Array, size: int) -> np.ndarray:
-    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+def unit_vectors(column: pa.Array) -> np.ndarray:
+    """The vectors, all of one length, as rows."""
+    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def filter_links(size: int, least: float):
+def filter_links(least: float):
     """For rows sorted by filter: how many vectors each one is linked with, and a root for what hangs together.
 
     A pair that shares several filters counts in the first of them only.
@@ -124,7 +125,7 @@ def filter_links(size: int, least: float):
         for rows in spans.groups(batches, ("cap", "part", "other")):
             if len(rows) < 2:
                 continue
-            unit, part = unit_vectors(rows["embedding"].combine_chunks(), size), rows["own"].to_numpy()
+            unit, part = unit_vectors(rows["embedding"].combine_chunks()), rows["own"].to_numpy()
             near = np.triu(unit @ unit.T >= least, 1)
             if rows["part"][0] != rows["other"][0]:
                 near &= part[:, None] != part
@@ -160,27 +161,37 @@ def near_duplicates(df: DataFrame, least: float = 0.9, missed: float = 0.001, ve
     Vectors are linked when their cosine is at least ``least``; every link is computed exactly, and pairs
     that share no filter are missed: about ``missed`` of those at ``least`` itself, fewer of the closer ones,
     in tables of any size.  The number of filters follows the number of vectors, so a filter's size does not
-    grow with the table.  ``component_id`` is the smallest
-    id that links lead to, ``kept`` marks the vector with that id.  Equal vectors are linked with each other
-    and compared with others only once.
+    grow with the table.  ``component_id`` is the smallest id that links lead to, ``kept`` marks the vector
+    with that id.  Equal vectors are linked with each other and compared with others only once.
 
-    Vectors that are null, zero, of another length than the longest, or hold null or non-finite components
-    have no links, and so have rows without an id (their component is null and ``kept`` false).  Different
-    vectors with one id are one vector that has the links of both.
+    Only vectors of one length are compared.  Vectors that are null, zero, or hold null or non-finite
+    components have no links, and so have rows without an id (their component is null and ``kept`` false).
+    Different vectors with one id are one vector that has the links of both.
     """
     spark = df.sparkSession
     all_rows = df.select(F.col(vec_id).alias("id"), F.col(embedding).alias("embedding"))
-    size = all_rows.agg(F.max(F.size("embedding"))).first()[0]
-    sound = (F.col("id").isNotNull() & (F.size("embedding") == (size or 0)) & F.exists("embedding", lambda x: x != 0)
+    sound = (F.col("id").isNotNull() & F.exists("embedding", lambda x: x != 0)
              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     sets = (all_rows.where(sound).groupBy("embedding")
             .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
     sets = stored(sets, "vectors")
-    filters = Caps(size, sets.count(), least, missed) if size else None
+    lengths = sets.groupBy(F.size("embedding").alias("size")).count().orderBy("size").collect()
+    filters, first, total = {}, {}, 0
+    for size, count in lengths:
+        filters[size], first[size] = Caps(size, count, least, missed), total
+        total += len(filters[size].codes) * filters[size].side**2
 
     @F.arrow_udf("array<int>")
     def caps(vectors: pa.Array) -> pa.Array:
-        row, cap = filters.of(unit_vectors(vectors, size))
+        """The ascending filters of each vector; each length has its own."""
+        sizes = vectors.value_lengths().to_numpy()
+        rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size in np.unique(sizes).tolist():
+            own = np.flatnonzero(sizes == size)
+            row, cap = filters[size].of(unit_vectors(vectors.take(pa.array(own))))
+            rows.append(own[row])
+            found.append(cap + first[size])
+        row, cap = np.concatenate(rows), np.concatenate(found)
         order = np.lexsort((cap, row))
         return spans.lists(cap[order], np.bincount(row, minlength=len(vectors)), pa.int32())
 
@@ -192,7 +203,7 @@ def near_duplicates(df: DataFrame, least: float = 0.9, missed: float = 0.001, ve
     dealt = spans.in_parts(listed.join(shared, "cap"), "cap", "id", PART)
     kind = dict(sets.dtypes)["id"]
     path = work_path(spark, "vector-links")
-    dealt.mapInArrow(filter_links(size, least), f"id {kind}, links bigint, root {kind}").write.parquet(path)
+    dealt.mapInArrow(filter_links(least), f"id {kind}, links bigint, root {kind}").write.parquet(path)
     found = spark.read.parquet(path)
     groups = connected_components(sets.select(F.col("id").alias("code")),
                                   found.select(F.col("id").alias("a"), F.col("root").alias("b")))

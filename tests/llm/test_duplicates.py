@@ -197,6 +197,16 @@ def test_links_found_in_many_filters(spark, monkeypatch):
     assert sum(got[i] == got[i + 300] == (1, i) for i in range(300)) >= 297
 
 
+def test_vectors_of_each_length_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(vector_dups, "MEMBERS", 4)
+    random = np.random.default_rng(6)
+    start = random.standard_normal((6, 16))
+    rows = [*start, *2 * start, random.standard_normal(17), *(v[:5] for v in start[:1]), 3 * start[0, :5], [2.0], [3.0]]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dups.near_duplicates(table).collect()}
+    assert got == {i: (1, i % 6) for i in range(12)} | {12: (0, 12), 13: (1, 13), 14: (1, 13), 15: (1, 15), 16: (1, 15)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert ngram_join.similar_groups(none).collect() == lines.drop_common_lines(none).collect() == []
