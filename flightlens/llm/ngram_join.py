@@ -7,10 +7,11 @@ the size range of the sets below it, and two trees are walked together,
 leaving out every pair of nodes whose sets cannot overlap enough.  What
 remains is decided on the n-grams themselves.
 
-Large groups of copies would make this quadratic, so it runs in two passes.
-The first compares each document with the most typical one of each of its
-groups.  The second walks the trees, but only between documents that the first
-pass has not connected.
+Two passes find out which documents hang together.  The first compares each
+document with the most typical one of each of its groups.  The second walks the
+trees, but only between documents that the first pass has not connected.  All
+links lie within what hangs together, so a last walk over a tree of each such
+component counts them, without a row for each link.
 """
 
 from __future__ import annotations
@@ -75,6 +76,11 @@ def signature(grams: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def set_key(grams: np.ndarray) -> bytes:
+    """A name that only equal sets have."""
+    return np.array([grams.sum(dtype=U64), spans.mix(grams ^ U64(spans.BASE)).sum(dtype=U64)], U64).tobytes()
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     both = len(np.intersect1d(a, b, assume_unique=True))
     return both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
@@ -104,7 +110,8 @@ class SignatureTree:
         return (((100 + percent) * both >= percent * (low[i] + low[j])) & (100 * high[i] >= percent * low[j])
                 & (100 * high[j] >= percent * low[i]) & ((known[i] != known[j]) | (known[i] < 0)))
 
-    def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, percent: int, bottom: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of nodes of level ``bottom`` that may hold similar sets."""
         top = np.zeros(1, np.int64)
         stack = [(len(self.levels) - 1, top, top)]
         while stack:
@@ -114,7 +121,7 @@ class SignatureTree:
                 continue
             keep = self.possible(level, i, j, percent)
             i, j = i[keep], j[keep]
-            if level == 0:
+            if level == bottom:
                 yield i, j
             elif len(i):
                 step = np.arange(FAN_OUT)
@@ -140,6 +147,79 @@ def tree_pairs(percent: int):
     return walk
 
 
+def linked_blocks(sets: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of similar sets; ``sets`` are in the order of their sizes.
+
+    The tree leaves pairs of blocks, whose overlaps are products of their incidence matrices.
+    """
+    sizes = np.array([len(s) for s in sets])
+    bits = np.frombuffer(b"".join(map(signature, sets)), U64).reshape(len(sets), -1)
+    tree = SignatureTree(bits, sizes, np.full(len(sets), -1))
+    bottom = min(2, len(tree.levels) - 1)
+    block = FAN_OUT**bottom
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)[count[column] > 1]
+    column = column[count[column] > 1]
+    order = np.lexsort((column, row // block))
+    row, column = row[order], column[order]
+    bounds = np.searchsorted(row // block, np.arange(-(-len(sets) // block) + 1))
+    place = np.full(len(count), -1)
+
+    def incidence(rows: np.ndarray, places: np.ndarray, first: int, width: int) -> np.ndarray:
+        a, b = np.searchsorted(places, [first, first + width])
+        out = np.zeros((block, width), np.float32)
+        out[rows[a:b] % block, places[a:b] - first] = 1
+        return out
+
+    for left, right in tree.pairs(percent, bottom):
+        order = np.argsort(left, kind="stable")
+        left, right = left[order], right[order]
+        for i in np.unique(left).tolist():
+            own = slice(bounds[i], bounds[i + 1])
+            names = np.unique(column[own])
+            place[names] = np.arange(len(names))
+            width = max(1, min(len(names), 4096))
+            for j in right[np.searchsorted(left, i):np.searchsorted(left, i, "right")].tolist():
+                other = slice(bounds[j], bounds[j + 1])
+                places = place[column[other]]
+                rows, places = row[other][places >= 0], places[places >= 0]
+                both = np.zeros((block, block))
+                for k in range(0, len(names), width):
+                    both += incidence(row[own], place[column[own]], k, width) @ incidence(rows, places, k, width).T
+                a, b = np.nonzero(both)
+                both, a, b = both[a, b], a + i * block, b + j * block
+                near = (a < b) & (100 * both >= percent * (sizes[a] + sizes[b] - both))
+                yield a[near], b[near]
+            place[names] = -1
+
+
+def count_links(size: int, percent: int):
+    """For rows sorted by component: with how many rows of other sets each set is linked."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in spans.groups(batches, ("key", "part", "other")):
+            found = {}
+            names = rows["set_key"].to_pylist()
+            for k, grams in enumerate(shingle_sets(rows["text"].combine_chunks(), size)):
+                # an id that several rows share brings texts of other sets along
+                if names[k] not in found and set_key(grams) == names[k]:
+                    found[names[k]] = k, grams
+            if len(found) < 2:
+                continue
+            at, sets = zip(*sorted(found.values(), key=lambda x: len(x[1])), strict=True)
+            part, copies = (rows[c].to_numpy()[list(at)] for c in ("own", "copies"))
+            links = np.zeros(len(at), np.int64)
+            for i, j in linked_blocks(sets, percent):
+                if rows["part"][0] != rows["other"][0]:
+                    i, j = i[part[i] != part[j]], j[part[i] != part[j]]
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+            yield pa.RecordBatch.from_arrays([pa.array([names[k] for k in at], pa.binary()), pa.array(links)],
+                                             names=["set_key", "links"])
+
+    return count
+
+
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar."""
 
@@ -154,12 +234,13 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
 def similar_groups(df: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """``n_shingles`` and ``component_id`` of each row, beside its ``doc_id``.
+    """``n_shingles``, ``component_id`` and ``n_links`` of each row, beside its ``doc_id``.
 
     Two documents are linked when 100 * (n-grams in both) >= ``percent`` * (n-grams in either);
     ``component_id`` is the smallest id that links lead to, a document's own id included.  ``percent`` is
     80 or more.  Null, empty and blank texts have no n-grams and no links.  A row without an id has no
     links and a null component.  Rows with one id are one document, which has the links of all of them.
+    ``n_links`` counts the other rows with an id that a row's own text is similar to, equal ones included.
     """
     spark = df.sparkSession
 
@@ -168,8 +249,7 @@ def similar_groups(df: DataFrame, size: int = 5, percent: int = 80, doc_id: str
         sizes, sets, keys, bits = [], [], [np.zeros(0, U64)], []
         for _, grams in zip(range(len(texts)), shingle_sets(texts, size)):
             sizes.append(len(grams))
-            sums = [grams.sum(dtype=U64), spans.mix(grams ^ U64(spans.BASE)).sum(dtype=U64)]
-            sets.append(np.array(sums, U64).tobytes())
+            sets.append(set_key(grams))
             keys.append(min_keys(grams) if len(grams) else keys[0])
             bits.append(signature(grams))
         return pa.StructArray.from_arrays(
@@ -186,8 +266,8 @@ def similar_groups(df: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     rows = saved(rows.select("doc", "s.*"), "rows")
     # documents with equal sets stand together behind the one with the smallest id
     real = rows.where(F.col("doc").isNotNull() & (F.col("n_shingles") > 0))
-    first = real.groupBy("set_key").agg(F.min("doc").alias("doc"))
-    sets = real.join(first, ["set_key", "doc"]).dropDuplicates(["set_key"])
+    first = real.groupBy("set_key").agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"))
+    sets = real.join(first.drop("copies"), ["set_key", "doc"]).dropDuplicates(["set_key"])
     keyed = sets.select("doc", "n_shingles", F.explode("keys").alias("key")).repartition("key")
     count = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     shared = saved(keyed.join(count, "key"), "shared")
@@ -214,7 +294,15 @@ def similar_groups(df: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     more = verified(more.join(tried, ["a", "b"], "left_anti"), texts, size, percent)
 
     groups = connected_components(sets.select(F.col("doc").alias("code")), links.unionByName(more))
-    named = first.join(groups, F.col("doc") == F.col("code")).select("set_key", "component")
+    named = saved(first.join(groups, F.col("doc") == F.col("code"))
+                  .select("set_key", "doc", "copies", "component", F.xxhash64("component").alias("key")), "sets")
+    several = named.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    held = spans.in_parts(named.join(several, "key").join(texts, "doc"), "key", "set_key", PART)
+    counted = (held.select("key", "part", "other", "own", "set_key", "copies", "text")
+               .mapInArrow(count_links(size, percent), "set_key binary, links bigint")
+               .groupBy("set_key").agg(F.sum("links").alias("links")))
     # an id that several rows share may stand in several sets
-    return (rows.join(named, "set_key", "left")
-            .select(F.col("doc").alias(doc_id), "n_shingles", F.coalesce("component", "doc").alias("component_id")))
+    n_links = F.when(F.col("doc").isNotNull(), F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
+    return (rows.join(named.drop("doc", "key"), "set_key", "left").join(counted, "set_key", "left")
+            .select(F.col("doc").alias(doc_id), "n_shingles", F.coalesce("component", "doc").alias("component_id"),
+                    F.coalesce(n_links, F.lit(0)).alias("n_links")))

@@ -61,6 +61,8 @@ def check_groups(got, texts):
              if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     want = components(sets, links)
     assert links and {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), want[i]) for i in sets}
+    count = Counter(i for link in links for i in link)
+    assert {r.doc_id: r.n_links for r in got} == {i: count[i] for i in sets}
 
 
 def test_similar_groups(docs, texts):
@@ -85,6 +87,15 @@ def test_tree_finds_every_similar_pair():
     assert want <= got and len(got) < len(sets) ** 2 / 8
 
 
+def test_links_between_blocks_of_sets():
+    random = np.random.default_rng(12)
+    start = [np.unique(random.integers(0, 2**63, n).astype(np.uint64)) for n in (30, 60, 3000)]
+    sets = sorted((s[random.random(len(s)) > cut] for s in start for cut in np.linspace(0, 0.3, 70)), key=len)
+    got = [(int(a), int(b)) for i, j in ngram_join.linked_blocks(sets, 80) for a, b in zip(i, j, strict=True)]
+    want = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if ngram_join.similar(sets[a], sets[b], 80)}
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_rows_without_or_with_equal_ids(spark):
     text = "a b c d e f g h"
     rows = spark.createDataFrame([(None, text), (7, text), (7, "other words of the same id"), (9, "other words of the same id")],
