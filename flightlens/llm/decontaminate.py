@@ -9,7 +9,7 @@ back to character positions of the original text.
 from __future__ import annotations
 
 import functools
-from collections import defaultdict
+import itertools
 
 import ahocorasick
 import numpy as np
@@ -57,16 +57,19 @@ def word_spans(text: str) -> np.ndarray:
 
 
 def ship_patterns(benchmark: DataFrame, size: int, item_id: str, text: str) -> list[Broadcast]:
-    """The test items' patterns, in broadcasts of bounded size."""
-    sc, shipped = benchmark.sparkSession.sparkContext, []
-    found: dict[str, set[str]] = defaultdict(set)
-    for item, value in benchmark.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
-        for pattern in patterns(value, size):
-            found[pattern].update([] if item is None else [item])
-        if len(found) >= PATTERNS:
-            shipped.append(sc.broadcast([(p, tuple(i)) for p, i in found.items()]))
-            found.clear()
-    return [*shipped, sc.broadcast([(p, tuple(i)) for p, i in found.items()])] if found else shipped
+    """The test items' distinct patterns, found on the executors, in broadcasts of at most ``PATTERNS``."""
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(patterns(value.as_py(), size)) for value in texts], pa.list_(pa.string()))
+
+    found = (benchmark.select(F.col(item_id).cast("string").alias("item"), F.explode(cut(F.col(text))).alias("pattern"))
+             .groupBy("pattern").agg(F.collect_set("item").alias("items")))
+    rows = ((pattern, tuple(items)) for pattern, items in found.toLocalIterator())
+    shipped = []
+    while part := list(itertools.islice(rows, PATTERNS)):
+        shipped.append(benchmark.sparkSession.sparkContext.broadcast(part))
+    return shipped
 
 
 def find_passages(df: DataFrame, benchmark: DataFrame, size: int = 13, text: str = "text", item_id: str = "item_id",
@@ -81,12 +84,15 @@ def find_passages(df: DataFrame, benchmark: DataFrame, size: int = 13, text: str
 
     @F.arrow_udf(FOUND)
     def scan(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts:
-            original = value.as_py() or ""
-            own = [w for w in words(original) if w]
-            line = f" {' '.join(own)} "
-            matches = [(end, *hit) for part in shipped for end, hit in automaton(part).iter(line)]
+        rows, originals = [], [value.as_py() or "" for value in texts]
+        lines = [f" {' '.join(w for w in words(original) if w)} " for original in originals]
+        found = [[] for _ in lines]
+        # all texts meet one automaton before the next is built
+        for part in shipped:
+            for line, matches in zip(lines, found, strict=True):
+                matches += [(end, *hit) for end, hit in automaton(part).iter(line)]
+        for original, line, matches in zip(originals, lines, found, strict=True):
+            own = [w for w in line.split(" ") if w]
             row = {"n_words": len(own), "n_hit": 0, "items": [], "spans": []}
             if matches:
                 last = np.searchsorted(np.cumsum([len(w) + 1 for w in own]), [m[0] for m in matches])

@@ -134,7 +134,9 @@ def test_repeated_strings(docs, texts):
         assert got[i].n_bytes == len(b) and sum(x.end - x.start for x in got[i].removed) == gone.sum()
 
 
-def test_test_items_are_found(spark, docs, texts):
+@pytest.mark.parametrize("limit", [decontaminate.PATTERNS, 7])
+def test_test_items_are_found(spark, docs, texts, monkeypatch, limit):
+    monkeypatch.setattr(decontaminate, "PATTERNS", limit)
     items = {1: " ".join(texts[10].split(" ")[5:40]).upper(), 2: "One, two & three!", 3: None, 4: "", 5: "never in any text at all",
              20: " ".join(texts[11].split(" ")[:13])}
     table = spark.createDataFrame([*items.items(), (None, "ab" * 450), (1, items[1])], "item_id long, text string")
@@ -160,6 +162,24 @@ def test_test_items_are_found(spark, docs, texts):
         assert inside == [own[k] for k in sorted(hit)]
 
 
+def test_each_automaton_is_built_once_for_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "PATTERNS", 2)
+    items = spark.createDataFrame([(i, f"item number{i}") for i in range(6)], "item_id long, text string")
+    texts = spark.createDataFrame([(i, f"an item number{i % 6}") for i in range(60)], "doc_id long, text string").coalesce(1)
+    changes, last, build = spark.sparkContext.accumulator(0), [None, None], decontaminate.automaton.__wrapped__
+
+    def watched(shipped):
+        if shipped is not last[0]:
+            changes.add(1)
+            last[:] = shipped, build(shipped)
+        return last[1]
+
+    monkeypatch.setattr(decontaminate, "automaton", watched)
+    found = decontaminate.find_passages(texts, items).collect()
+    assert [r.found["items"] for r in found] == [[str(i % 6)] for i in range(60)]
+    assert changes.value == 3
+
+
 def test_vectors(spark):
     random = np.random.default_rng(3)
     start = random.standard_normal((150, 24))
