@@ -31,6 +31,8 @@ from flightlens.session import work_path
 U64 = np.uint64
 #: a byte that UTF-8 never uses marks columns outside a text
 OUTSIDE = 255
+#: regions of one anchor that meet in one transform; those of a more frequent anchor are split into pairs of parts
+PART = 250_000
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -87,7 +89,7 @@ def cut_regions(length: int, anchor: int, text_column: str):
                     own = [column.slice(k, 8192) for column in rows]
                     regions = [data[p:p + before + length].tobytes() for p in own[0].to_pylist()]
                     yield pa.RecordBatch.from_arrays([*own[1:], pa.array(regions, pa.binary())],
-                                                     names=["anchor", "region", "copies", "bytes"])
+                                                     names=["anchor", "region", "copies", "members", "bytes"])
 
     return cut
 
@@ -121,11 +123,39 @@ def repeated_windows(columns: Iterator[np.ndarray], count: int, width: int, leng
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def compare_regions(length: int, anchor: int):
-    """The repeated parts of each region, as offsets from its anchor."""
+def bounded_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Rows sorted by ``anchor``, ``part`` and ``other``, in runs of whole groups that end once they have ``size`` rows.
+
+    Two groups of one anchor hold some of the same regions, which must not be taken for repeats, so they
+    are never in one run.
+    """
+    held, count, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = np.stack([batch.column(c).to_numpy() for c in ("anchor", "part", "other")])
+        before = np.concatenate([key[:, :1] if last is None else last, key[:, :-1]], axis=1)
+        cuts, start = np.flatnonzero((key != before).any(axis=0)), 0
+        for cut, split in zip(cuts.tolist(), (key[0] == before[0])[cuts].tolist(), strict=True):
+            if split or count + cut - start >= size:
+                yield [*held, batch.slice(start, cut - start)]
+                held, count, start = [], 0, cut
+        held.append(batch.slice(start))
+        count += batch.num_rows - start
+        last = key[:, -1:]
+    if held:
+        yield held
+
+
+def compare_regions(length: int, anchor: int, size: int):
+    """The repeated parts of each region, as offsets from its anchor; about ``size`` regions are compared at once."""
     before, width = length - anchor, 2 * length - anchor
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in bounded_runs(batches, size):
+            yield from transform(run)
+
+    def transform(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, blocks, start = [], [], 0
         with tempfile.TemporaryFile() as file:
             for batch in batches:
@@ -189,13 +219,19 @@ def remove_repeats(df: DataFrame, length: int = 400, anchor: int = 128, doc_id:
     # equal regions are compared with others once; two of them are kept, so that they find each other
     regions = found.groupBy("anchor", "region").agg(
         F.min(F.struct("doc", "place")).alias("at"), F.least(F.count(F.lit(1)), F.lit(2)).alias("copies"))
+    # read from a file, so that its size is known and the few frequent anchors are not joined by a shuffle
+    frequent = saved(regions.groupBy("anchor").agg(F.sum("copies").alias("members")).where(F.col("members") > PART),
+                     "frequent-anchors")
+    regions = regions.join(frequent, "anchor", "left").withColumn("members", F.coalesce("members", F.lit(1)))
     wanted = (regions.groupBy(F.col("at.doc").alias("_doc"))
-              .agg(F.collect_list(F.struct("at.place", "anchor", "region", "copies")).alias("_places")))
+              .agg(F.collect_list(F.struct("at.place", "anchor", "region", "copies", "members")).alias("_places")))
     cut = (named.join(wanted, "_doc")
-           .mapInArrow(cut_regions(length, anchor, text), "anchor bigint, region bigint, copies bigint, bytes binary"))
-    cut = cut.repartition("anchor").select("anchor", "region", F.explode(F.sequence(F.lit(1), "copies")), "bytes")
-    repeated = cut.select("anchor", "region", "bytes").mapInArrow(
-        compare_regions(length, anchor), "anchor bigint, region bigint, start bigint, end bigint").distinct()
+           .mapInArrow(cut_regions(length, anchor, text),
+                       "anchor bigint, region bigint, copies bigint, members bigint, bytes binary"))
+    cut = cut.select("anchor", "region", "members", "bytes", F.explode(F.sequence(F.lit(1), "copies")))
+    dealt = spans.in_parts(cut, "anchor", "region", PART).select("anchor", "part", "other", "region", "bytes")
+    repeated = dealt.mapInArrow(
+        compare_regions(length, anchor, PART), "anchor bigint, region bigint, start bigint, end bigint").distinct()
     removed = (found.join(repeated, ["anchor", "region"]).groupBy(F.col("doc").alias("_doc"))
                .agg(F.collect_set(F.struct((F.col("place") + F.col("start")).alias("start"),
                                            (F.col("place") + F.col("end")).alias("end"))).alias("_found")))

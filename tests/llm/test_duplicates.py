@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightlens.llm import decontaminate, lines, ngram_join, queries, repeats, vector_dups
@@ -134,6 +135,20 @@ def test_repeated_strings(docs, texts):
         assert got[i].n_bytes == len(b) and sum(x.end - x.start for x in got[i].removed) == gone.sum()
 
 
+def test_repeated_strings_around_frequent_anchors(docs, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "PART", 40)
+    test_repeated_strings(docs, texts)
+
+
+def test_regions_are_compared_in_bounded_runs():
+    groups = [(1, 0, 0)] * 3 + [(1, 0, 1)] * 4 + [(k, 0, 0) for k in range(2, 30)]
+    table = pa.table(dict(zip(("anchor", "part", "other"), map(list, zip(*groups, strict=True)), strict=True)))
+    for size in (1, 5, 100):
+        got = [pa.Table.from_batches(r).to_pylist() for r in repeats.bounded_runs(iter(table.to_batches(size)), 5)]
+        assert [tuple(row.values()) for run in got for row in run] == groups
+        assert len(got[0]) == 3 and max(map(len, got)) == 5
+
+
 @pytest.mark.parametrize("limit", [decontaminate.PATTERNS, 7])
 def test_test_items_are_found(spark, docs, texts, monkeypatch, limit):
     monkeypatch.setattr(decontaminate, "PATTERNS", limit)
