@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import (bpe, decontaminate, lines, ngram_join, packing, quality, repeats, token_counts, toxicity,
-                            vector_dups)
+from flightlens.llm import (bpe, decontaminate, level_packing, lines, ngram_join, packing, phrases, quality, repeats,
+                            token_counts, toxicity, vector_dups, word_tokens)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -103,3 +103,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     words, odds = toxicity.telling_stems(rows)
     model = toxicity.fit(toxicity.graded(rows, words, odds), words)
     return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "toxicity.severity", "toxicity.toxic")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed online into sequences of 2048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = word_tokens.encode(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, end=1)
+    return level_packing.pack(docs, capacity=2048).select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("length"), F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return phrases.collocations(read(spark, data_dir, "documents"))

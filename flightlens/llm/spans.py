@@ -81,6 +81,13 @@ def runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return edges[::2], edges[1::2]
 
 
+def positions(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places of the spans start:end, one span after the other; spans may overlap."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
 def prefix_sums(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Polynomial sums of data[:p] for each p of the ascending positions ``at``."""
     out = np.empty(len(at), U64)
