@@ -27,12 +27,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm import spans
+from flightlens.llm.known_ids import SLICE, KnownIds
+
 #: the split pattern of the 50k byte-level vocabularies
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: parts whose ids are remembered by each Python worker
-REMEMBERED = 200_000
-#: characters split at a time, new parts that wait for a merge, and bytes of them merged together
-BLOCK, WAITING, TOGETHER = 1 << 18, 100_000, 4 << 20
+#: characters split at a time, and bytes of parts merged together
+BLOCK, TOGETHER = 1 << 18, 1 << 20
 #: white space after something else always starts a new part
 CUT = regex.compile(r"(?<=\S)\s")
 
@@ -91,7 +92,7 @@ class Codec:
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
-        self.numbers, self.ids = Numbers(), []
+        self.known = KnownIds(self.new_pieces)
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens, -1 if they do not merge."""
@@ -143,16 +144,15 @@ class Codec:
         ids = token[:size][kept].astype("<u4").tobytes()
         return [ids[a:b] for a, b in itertools.pairwise([0, *ends.tolist()])]
 
-    def parts(self, text: str) -> np.ndarray:
-        """The numbers of a text's parts; blocks cut no part."""
+    def parts(self, text: str) -> list[str]:
+        """A text's parts; blocks cut no part."""
         found, start = [], 0
-        while start < len(text) or not found:
+        while start < len(text):
             cut = CUT.search(text, start + BLOCK) if len(text) - start > BLOCK else None
             end = cut.start() if cut else len(text)
-            own = self.split.findall(text[start:end])
-            found.append(np.fromiter(map(self.numbers.__getitem__, own), np.int32, len(own)))
+            found += self.split.findall(text[start:end])
             start = end
-        return np.concatenate(found)
+        return found
 
     def merge_in_turn(self, parts: list[bytes]) -> Iterator[bytes]:
         """The ids of each part, in merges of bounded size; a longer part stands alone."""
@@ -165,28 +165,38 @@ class Codec:
         if size:
             yield from self.merge(parts[start:])
 
-    def join(self, texts: list[np.ndarray]) -> Iterator[bytes]:
-        """The ids of texts that are given by the numbers of their parts; new parts are merged first."""
-        new = [p.encode() for p in itertools.islice(self.numbers, len(self.ids), None)]
-        whole = [self.ranks.get(p) for p in new]
-        merged = self.merge_in_turn([p for p, rank in zip(new, whole, strict=True) if rank is None])
-        self.ids += [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
-        for own in texts:
-            yield b"".join(map(self.ids.__getitem__, own.tolist()))
-        if len(self.numbers) > REMEMBERED:
-            self.numbers, self.ids = Numbers(), []
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return list(self.join([self.parts(text) for text in texts]))
+    def new_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces of text, and how many each has.  Every distinct part is merged once."""
+        numbers, split = Numbers(), self.split.findall
+        found = [split(p) if len(p) <= BLOCK else self.parts(p) for p in pieces]
+        own = np.fromiter(map(numbers.__getitem__, itertools.chain.from_iterable(found)), np.int64)
+        parts = [p.encode() for p in numbers]
+        whole = [self.ranks.get(p) for p in parts]
+        merged = self.merge_in_turn([p for p, rank in zip(parts, whole, strict=True) if rank is None])
+        ids = [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
+        bounds = np.append(0, np.cumsum([len(x) // 4 for x in ids]))
+        flat = np.frombuffer(b"".join(ids), "<u4")[spans.positions(bounds[own], bounds[own + 1])]
+        sizes = np.append(0, np.cumsum(bounds[own + 1] - bounds[own]))[np.append(0, np.cumsum([len(x) for x in found]))]
+        return flat, np.diff(sizes)
 
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
-        waiting = []
-        for text in texts:
-            waiting.append(self.parts(text.as_py() or ""))
-            if len(self.numbers) - len(self.ids) > WAITING:
-                yield from self.join(waiting)
-                waiting = []
-        yield from self.join(waiting)
+        """The ids of each text; a null text has none.
+
+        A single space between two other characters always starts a new part, so the pieces between such
+        spaces are encoded each on its own.
+        """
+        for part in spans.slices(texts, SLICE):
+            data, offsets = spans.utf8(part)
+            blank = np.ones(len(data) + 2, bool)
+            blank[1:-1] = spans.BLANK[data]
+            single = np.flatnonzero((data == 0x20) & ~blank[:-2] & ~blank[2:])
+            cuts = np.sort(np.concatenate([single, offsets]), kind="stable")
+            cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
+            for ids in self.known.texts(data, cuts[1:], np.searchsorted(cuts, offsets)):
+                yield ids.astype("<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return list(self.encode_column(pa.array(texts, pa.string())))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -230,3 +240,18 @@ def decode(df: DataFrame, rank_file: str, ids: str = "token_ids", to: str = "dec
         return pa.array((own.decode(x.as_py() or b"") for x in column), pa.binary(), size=len(column))
 
     return df.withColumn(to, texts(F.col(ids)))
+
+
+def round_trip(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """Add ``ids`` as ``encode`` does and ``decoded`` as ``decode`` does, with one encoding of each text."""
+    name = ship(df.sparkSession, rank_file)
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        own = codec(name)
+        found = pa.array(own.encode_column(texts), pa.binary(), size=len(texts))
+        back = pa.array((own.decode(x.as_py()) for x in found), pa.binary(), size=len(texts))
+        return pa.StructArray.from_arrays([found, back], names=["ids", "decoded"])
+
+    pair = both(F.col(text))
+    return df.withColumns({ids: pair["ids"], decoded: pair["decoded"]})

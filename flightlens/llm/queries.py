@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm import (bpe, decontaminate, level_packing, lines, ngram_join, packing, phrases, quality, repeats,
                             token_counts, toxicity, vector_dups, word_tokens)
+from flightlens.session import stored
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,8 +31,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
-    docs = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), rank_file())
-    both = bpe.decode(docs.select("doc_id", "token_ids"), rank_file())
+    both = bpe.round_trip(read(spark, data_dir, "documents").select("doc_id", "text"), rank_file())
     return both.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -79,10 +79,16 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The documents with a ``label`` that may be learnt from; an id labelled twice takes the lower label."""
-    labels = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias(label))
-    return docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id")
+#: labelled documents that a classifier learns from, chosen by a hash of their id
+LEARNT_FROM = 30_000
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int = LEARNT_FROM) -> DataFrame:
+    """Up to ``most`` of the documents with a ``label`` that may be learnt from; an id labelled twice takes the lower
+    label.  The ids are chosen among the labels, and few enough to be sent to the documents, which are not shuffled."""
+    chosen = (labels.where(F.col(label).isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.min(label).alias(label))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.Model:

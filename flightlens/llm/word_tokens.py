@@ -1,8 +1,6 @@
 """Token ids by a vocabulary whose tokens never cross white space.
 
-Words repeat, so each batch is first reduced to its distinct words: only new
-ones go through the tokenizer, and the ids of every text are then put together
-from those of its words.
+So a text's ids are those of its words, and only new words go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -20,16 +18,11 @@ from pyspark.sql import functions as F
 
 from flightlens.llm import spans
 from flightlens.llm.bpe import ship
-
-#: words whose ids each Python worker remembers, and bytes of text handled at a time
-REMEMBERED, SLICE = 1_000_000, 16 << 20
+from flightlens.llm.known_ids import SLICE, KnownIds
 
 
 class WordEncoder:
-    """Encodes columns of texts; the strings of special tokens count as ordinary text.
-
-    Known words are numbered; ``ids[bounds[n]:bounds[n + 1]]`` are the ids of word n.
-    """
+    """Encodes columns of texts; the strings of special tokens count as ordinary text."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -37,26 +30,15 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def learn(self, words: list[str]) -> np.ndarray:
-        """The number of each distinct word."""
-        if len(self.numbers) > REMEMBERED:
-            self.forget()
-        new = [w for w in words if w not in self.numbers]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-        found, sizes = [self.ids], []
-        for start in range(0, len(new), 5000):
-            own = [x.ids for x in self.tokenizer.encode_batch_fast(new[start:start + 5000], add_special_tokens=False)]
+        self.known = KnownIds(self.new_words)
+
+    def new_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [], []
+        for start in range(0, len(words), 5000):
+            own = [x.ids for x in self.tokenizer.encode_batch_fast(words[start:start + 5000], add_special_tokens=False)]
             sizes += map(len, own)
-            found.append(np.fromiter(itertools.chain.from_iterable(own), np.uint32))
-        self.ids = np.concatenate(found)
-        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64))
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+            ids.append(np.fromiter(itertools.chain.from_iterable(own), np.uint32))
+        return np.concatenate(ids), np.array(sizes)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
@@ -64,15 +46,7 @@ class WordEncoder:
             data, offsets = spans.utf8(part)
             member = ~spans.BLANK[data]
             starts, ends = spans.runs(member, offsets)
-            at = np.concatenate([[0], np.cumsum(ends - starts)])
-            words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at), pa.py_buffer(data[member]))
-            coded = words.dictionary_encode()
-            own = self.learn(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-            ends = np.cumsum(self.bounds[own + 1] - self.bounds[own])
-            ids = self.ids[spans.positions(self.bounds[own], self.bounds[own + 1])]
-            bounds = np.append(0, ends)[np.searchsorted(starts, offsets)]
-            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                yield ids[start:end]
+            yield from self.known.texts(data[member], np.cumsum(ends - starts), np.searchsorted(starts, offsets))
 
 
 @functools.lru_cache(maxsize=2)
