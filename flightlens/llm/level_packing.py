@@ -8,7 +8,7 @@ level at hand, so that most documents soon find one they fill up exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,19 +77,24 @@ class Levels:
             yield window
 
 
+def stored_ids(column: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_py() or b"", "<u4") for value in column)
+
+
 def pack(df: DataFrame, capacity: int, doc_id: str = "doc_id", ids: str = "token_ids",
-         open_tokens: int = OPEN_TOKENS) -> DataFrame:
+         encode: Callable[[pa.Array], Iterator[np.ndarray]] = stored_ids, open_tokens: int = OPEN_TOKENS) -> DataFrame:
     """One row per piece of a document: where it starts there, its ids, and its place in a sequence.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, and so does ``token_ids`` of the result, with
-    ``doc_tokens`` for the whole document.  ``sequence_id`` names a sequence and ``offset`` the place in it.
+    ``ids`` holds little-endian unsigned 32-bit integers, or anything that ``encode`` turns into ids, such as
+    texts; then encoding and packing share a task.  ``token_ids`` of the result holds such integers too, and
+    ``doc_tokens`` counts those of the whole document.  ``sequence_id`` names a sequence and ``offset`` the place in it.
     All sequences have ``capacity`` tokens, but for a few at the end of each task whose lengths are powers
     of two: none needs padding.  Documents longer than a sequence fill some of their own first; only the
     windows still open at the end of a task, or beyond ``open_tokens``, cut shorter ones.  Documents
     without ids (or with null) have no pieces.  An id column of any type stays as it is, nulls included; equal
     documents are packed each on its own.  Other columns are left out.
     """
-    source = df.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{ids}`").cast("binary").alias("ids"))
+    source = df.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{ids}`").alias("ids"))
     schema = (f"doc_id {source.schema['doc_id'].dataType.simpleString()}, start bigint, token_ids binary, "
               "doc_tokens bigint, sequence_id bigint, offset bigint")
 
@@ -113,8 +118,8 @@ def pack(df: DataFrame, capacity: int, doc_id: str = "doc_id", ids: str = "token
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                own = np.frombuffer(value.as_py() or b"", "<u4")
+            for doc, own in zip(batch.column(0).to_pylist(), encode(batch.column(1)), strict=False):
+                own = own.astype("<u4", copy=False)
                 for start in range(0, len(own), capacity):
                     piece = ((doc, len(own)), start, own[start:start + capacity])
                     full = levels.place(piece)

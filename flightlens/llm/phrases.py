@@ -23,7 +23,7 @@ from flightlens.session import stored
 #: words of the longest phrase
 LONGEST = 4
 #: bytes of text whose windows are counted together before the shuffle
-SLICE = 8 << 20
+SLICE = 1 << 20
 #: marks that end a piece of text, and white space between words
 STOPS = spans.byte_set((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 GAPS = spans.byte_set((0x20, 0x20), (0x09, 0x09))
@@ -64,7 +64,7 @@ def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start += len(part)
             counts = pa.table({"lang": lang, "phrase": found["phrase"], "n": np.ones(len(found), np.int64)})
             counts = counts.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-            for piece in counts.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches(100_000):
+            for piece in counts.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches(20_000):
                 yield piece.cast(pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())]))
 
 

@@ -114,8 +114,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed online into sequences of 2048 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = word_tokens.encode(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, end=1)
-    return level_packing.pack(docs, capacity=2048).select(
+    docs = read(spark, data_dir, "documents")
+    encode = word_tokens.column_encoder(spark, vocabulary, end=1)
+    return level_packing.pack(docs, capacity=2048, ids="text", encode=encode).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("length"), F.crc32("token_ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 import functools
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import spans
@@ -30,15 +30,28 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,;:!?"}
         self.known = KnownIds(self.new_words)
 
     def new_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [], []
-        for start in range(0, len(words), 5000):
-            own = [x.ids for x in self.tokenizer.encode_batch_fast(words[start:start + 5000], add_special_tokens=False)]
-            sizes += map(len, own)
-            ids.append(np.fromiter(itertools.chain.from_iterable(own), np.uint32))
-        return np.concatenate(ids), np.array(sizes)
+        """The ids of all words, and how many each has.
+
+        Plain letters are one part that only needs lower case, so they go straight to the merges.
+        """
+        own: list[list[int]] = [[]] * len(words)
+        merge, other = self.tokenizer.model.tokenize, []
+        for i, word in enumerate(words):
+            mark = self.marks.get(word[-1])
+            letters = word[:-1] if mark else word
+            if letters.isascii() and letters.isalpha():
+                own[i] = [token.id for token in merge(letters.lower())] + (mark or [])
+            else:
+                other.append(i)
+        for start in range(0, len(other), 5000):
+            part = other[start:start + 5000]
+            for i, found in zip(part, self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False), strict=True):
+                own[i] = found.ids
+        return np.fromiter(itertools.chain.from_iterable(own), np.uint32), np.array(list(map(len, own)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
@@ -54,18 +67,26 @@ def encoder(name: str) -> WordEncoder:
     return WordEncoder(SparkFiles.get(name))
 
 
+def column_encoder(spark: SparkSession, tokenizer_file: str, end: int | None = None) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function for the tasks of ``spark``: the token ids of each text of a column, then the id ``end``.
+
+    A null or empty text has no ids but ``end``.  Tokens of the vocabulary must not cross white space, and white
+    space itself must have no tokens.
+    """
+    name = ship(spark, tokenizer_file)
+    last = np.array([] if end is None else [end], np.uint32)
+    return lambda texts: (np.append(ids, last) for ids in encoder(name).encode(texts))
+
+
 def encode(df: DataFrame, tokenizer_file: str, end: int | None = None, text: str = "text", to: str = "token_ids") -> DataFrame:
-    """Add ``to``: the token ids of ``text`` as little-endian unsigned 32-bit integers, then the id ``end``.
+    """Add ``to``: the ids that ``column_encoder`` gives ``text``, as little-endian unsigned 32-bit integers.
 
-    A null or empty text has no ids but ``end``.  Other columns stay; one that is already named ``to`` is
-    replaced.  Tokens of the vocabulary must not cross white space, and white space itself must have no tokens.
+    Other columns stay; one that is already named ``to`` is replaced.
     """
-    name = ship(df.sparkSession, tokenizer_file)
-    last = b"" if end is None else end.to_bytes(4, "little")
+    own = column_encoder(df.sparkSession, tokenizer_file, end)
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        found = encoder(name).encode(texts)
-        return pa.array((x.astype("<u4").tobytes() + last for _, x in zip(range(len(texts)), found)), pa.binary(), size=len(texts))
+        return pa.array((x.astype("<u4").tobytes() for _, x in zip(range(len(texts)), own(texts))), pa.binary(), size=len(texts))
 
     return df.withColumn(to, ids(F.col(f"`{text}`")))
