@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,17 +56,18 @@ def windows(texts: pa.Array) -> pa.Table:
 
 
 def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct windows per language with their counts, from batches of (lang, text)."""
+    """Distinct windows with their counts, from batches of (lang, text); ``key`` is the language, a line break and
+    the window."""
     for batch in batches:
         start = 0
         for part in spans.slices(batch.column(1), SLICE):
             found = windows(part)
             lang = batch.column(0).slice(start, len(part)).take(found["row"])
             start += len(part)
-            counts = pa.table({"lang": lang, "phrase": found["phrase"], "n": np.ones(len(found), np.int64)})
-            counts = counts.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-            for piece in counts.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches(20_000):
-                yield piece.cast(pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())]))
+            key = pc.binary_join_element_wise(lang.cast(pa.large_string()), found["phrase"], pa.scalar("\n", pa.large_string()))
+            counts = pa.table({"key": key, "n": np.ones(len(found), np.int64)}).group_by("key", use_threads=False).aggregate([("n", "sum")])
+            for piece in counts.select(["key", "n_sum"]).rename_columns(["key", "n"]).to_batches(20_000):
+                yield piece.cast(pa.schema([("key", pa.string()), ("n", pa.int64())]))
 
 
 def shared_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -88,8 +90,14 @@ def shared_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return shared
 
 
+def pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings data[start:end]."""
+    bounds, text = np.append(0, np.cumsum(ends - starts)), data[spans.positions(starts, ends)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(text)).cast(pa.string())
+
+
 def count_phrases(least: int):
-    """From windows sorted by (lang, phrase): the counts of all phrases that they begin with.
+    """From windows sorted by ``key``: the counts of all phrases that they begin with.
 
     A phrase's windows are neighbours.  One that touches neither end of the batch is complete and passes
     only with ``least`` occurrences; of others the count so far passes.
@@ -98,15 +106,13 @@ def count_phrases(least: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            data, at = spans.utf8(batch.column(1))
-            langs, n = batch.column(0), batch.column(2).to_numpy()
-            coded = langs.dictionary_encode().indices.to_numpy()
-            shared = shared_bytes(data, at)
-            shared[1:][coded[1:] != coded[:-1]] = 0
+            data, at = spans.utf8(batch.column(0))
+            n, text = batch.column(1).to_numpy(), np.flatnonzero(data == 0x0A) + 1
+            shared = at[:-1] + shared_bytes(data, at)
             spaces = np.flatnonzero(data == 0x20)
             first = np.searchsorted(spaces, at[:-1])
             words = np.searchsorted(spaces, at[1:]) - first
-            alike = np.searchsorted(spaces, at[:-1] + shared) - first
+            alike = np.searchsorted(spaces, shared) - first
             rows, ends, sums, sizes = [], [], [], []
             for k in range(1, LONGEST + 1):
                 begins = np.flatnonzero(alike < k)
@@ -118,27 +124,27 @@ def count_phrases(least: int):
                 ends.append(spaces[first[begins[keep]] + k - 1])
                 sums.append(total[keep])
                 sizes.append(np.full(int(keep.sum()), k))
-            begins = np.flatnonzero(np.append(True, coded[1:] != coded[:-1]))  # all words of each language
+            begins = np.flatnonzero(shared < text)  # all words of each language
             rows.append(begins)
-            ends.append(at[begins])
+            ends.append(text[begins])
             sums.append(np.add.reduceat(n, begins))
             sizes.append(np.zeros(len(begins), np.int64))
             row, end = np.concatenate(rows), np.concatenate(ends)
-            text = data[spans.positions(at[row], end)]
-            phrase = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(np.append(0, np.cumsum(end - at[row]))), pa.py_buffer(text))
-            yield pa.RecordBatch.from_arrays([langs.take(pa.array(row)), phrase.cast(pa.string()), pa.array(np.concatenate(sizes), pa.int32()),
-                                              pa.array(np.concatenate(sums), pa.int64())], names=["lang", "phrase", "words", "f"])
+            yield pa.RecordBatch.from_arrays([pieces(data, at[row], text[row] - 1), pieces(data, text[row], end),
+                                              pa.array(np.concatenate(sizes), pa.int32()), pa.array(np.concatenate(sums), pa.int64())],
+                                             names=["lang", "phrase", "words", "f"])
     return count
 
 
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang, phrase, words, f`` of all phrases of one to four words with ``least`` occurrences, and a row of no
     words for each language with the number of all its words."""
-    rows = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    found = rows.mapInArrow(count_windows, "lang string, phrase string, n bigint")
-    found = found.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+    # encoded, a language holds no space or line break
+    name = F.url_encode(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")))
+    found = docs.select(name, F.col(f"`{text}`")).mapInArrow(count_windows, "key string, n bigint")
+    found = found.repartitionByRange("key").sortWithinPartitions("key")
     counted = (found.mapInArrow(count_phrases(least), "lang string, phrase string, words int, f bigint")
-               .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")))
+               .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).withColumn("lang", F.url_decode("lang")))
     return counted.where((F.col("f") >= least) | (F.col("words") == 0))
 
 

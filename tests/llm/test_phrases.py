@@ -45,7 +45,7 @@ def mixed_texts(n):
     chance = random.Random(5)
     words = ["New", "york", "city", "a", "the", "é", "the\x01", "x" * 70 + "a", "x" * 70 + "b"]
     gaps = [" ", " ", " ", "  ", "\t", ", ", ".", "\n", " ; "]
-    rows = [(chance.choice(["en", "en", "fr", None, ""]),
+    rows = [(chance.choice(["en", "en", "fr", None, "", "en\nnew york", "e n"]),
              "".join(chance.choice(words) + chance.choice(gaps) for _ in range(chance.randrange(40)))) for _ in range(n)]
     return rows + [("en", None), ("en", ""), ("de", " ., "), ("en", "new york city " * 500)]
 
