@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.config import EVENT_FIELDS, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS, SCHEDULED_FEEDS
+from flightlens.config import EVENT_FIELDS, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS, SCHEDULED_FEEDS, TIME_FIELDS
 from flightlens.functions import times as T
-from flightlens.operators.ordering import number_rows
-from flightlens.operators.versions import VERSION_KEY, distinct_versions, latest_records
+from flightlens.operators.ordering import number_rows, running, sorted_slices
+from flightlens.operators.versions import VERSION_KEY, distinct_versions, latest_records, newest_of
 
 
 def seconds_between(later, earlier):
@@ -125,3 +125,63 @@ def schedule_vs_live(records: DataFrame) -> DataFrame:
     out = sched.join(live, ["airport", "direction", "fa_flight_id"])
     return out.select("airport", "direction", "fa_flight_id", "planned", "live_planned",
                       T.minutes_between("live_planned", "planned").alias("shift_minutes"), "live_cancelled")
+
+
+def shown_versions(records: DataFrame, columns=()) -> DataFrame:
+    """Each landed version once, with its flight key, ``columns`` and the times a board shows for it."""
+    times = [f for f in TIME_FIELDS if f in records.columns]
+    rows = records.select("fetch_seq", *VERSION_KEY, "fetched_at", *columns, *times)
+    shown = [T.side_instant(k).alias(k) for k in ("scheduled", "estimated", "actual")]
+    return distinct_versions(rows.select("fetch_seq", *VERSION_KEY, "fetched_at", *columns, *shown))
+
+
+SHOWN = ("status", "scheduled", "estimated", "actual")
+
+
+def flight_timeline(records: DataFrame) -> DataFrame:
+    """Periods in which a flight showed the same status and times.
+
+    Of versions fetched at the same instant the one landed last counts.  A period lasts from the first version
+    that shows its values until the next period; the last one is open.  A flight's periods have no gaps and do not
+    overlap, so the board of any moment is ``valid_from <= moment < valid_to``.
+    """
+    key = list(VERSION_KEY)
+    versions = shown_versions(records.where(F.col("fa_flight_id").isNotNull()), ["status"])
+    versions = newest_of(versions, [*key, "fetched_at"], ["fetch_seq"]).withColumn("shown", F.struct(*SHOWN))
+    rows = sorted_slices(versions.select(*key, "fetched_at", "shown"), key, [F.col("fetched_at").asc()])
+    # the row with the greatest position among the earlier ones is the one before
+    rows = running(rows, key, "before", "max", F.struct("_pos", "shown"))
+    starts = rows.where(F.col("before").isNull() | ~F.col("before.shown").eqNullSafe(F.col("shown")))
+    periods = running(starts, key, "valid_to", "min", "fetched_at", later=True)
+    return periods.select(*key, F.col("fetched_at").alias("valid_from"), "valid_to", "shown.*")
+
+
+def match_idless(records: DataFrame) -> DataFrame:
+    """One row per flight after versions without a flight id went back to their flight.
+
+    Versions with equal hub, feed, ident and scheduled time are alike.  One without an id (null or empty) belongs to
+    the flight whose id is the only one among those alike; with none or several, alike versions form a flight of
+    their own, and one that lacks an ident or a scheduled time stands alone.  ``fetch_seq`` names the flight's latest
+    version, ``versions`` counts all of them and ``idless`` those without an id.
+
+    Versions are counted per flight, or per set of alike ones, before anything is joined: no busy key is left.
+    """
+    alike = ["airport", "feed", "ident", "scheduled"]
+    rows = shown_versions(records, ["ident"]).withColumn("has_id", T.non_empty("fa_flight_id"))
+    sums = [F.count(F.lit(1)).alias("versions"), F.count_if(~F.col("has_id")).alias("idless"),
+            F.max(F.struct("fetched_at", "fetch_seq")).alias("latest")]
+    matched = T.non_empty("ident") & F.col("scheduled").isNotNull()
+    named = rows.where("has_id").groupBy("airport", "feed", "fa_flight_id").agg(*sums)
+    ids = (rows.where(F.col("has_id") & matched).groupBy(*alike)
+           .agg(F.min("fa_flight_id").alias("only"), F.max("fa_flight_id").alias("other")).where("only = other").select(*alike, "only"))
+    groups = rows.where(~F.col("has_id") & matched).groupBy(*alike).agg(*sums).join(ids, alike, "left")
+    found = groups.where("only IS NOT NULL").select("airport", "feed", F.col("only").alias("fa_flight_id"), "versions", "idless", "latest")
+    flights = named.unionByName(found).groupBy("airport", "feed", "fa_flight_id").agg(
+        F.sum("versions").alias("versions"), F.sum("idless").alias("idless"), F.max("latest").alias("latest"))
+    unknown = F.lit(None).cast("string").alias("fa_flight_id")
+    apart = groups.where("only IS NULL").select("airport", "feed", unknown, "versions", "idless", "latest")
+    one = F.lit(1).cast("bigint")
+    alone = rows.where(~F.col("has_id") & ~F.coalesce(matched, F.lit(False))).select(
+        "airport", "feed", unknown, one.alias("versions"), one.alias("idless"), F.struct("fetched_at", "fetch_seq").alias("latest"))
+    return flights.unionByName(apart).unionByName(alone).select(
+        "latest.fetch_seq", "airport", "feed", "fa_flight_id", "versions", "idless")

@@ -100,5 +100,30 @@ def merge_page_records(old: DataFrame, new: DataFrame) -> DataFrame:
     if "source" not in old.columns:
         old = old.withColumn("source", F.lit("records"))
     tagged = old.unionByName(new.withColumn("source", F.lit("pages")))
-    rank = F.struct("fetched_at", (F.col("source") == "pages").alias("from_pages"), "seq", "position")
-    return latest_per_key(tagged, VERSION_KEY, [rank])
+    return latest_per_key(tagged, VERSION_KEY, [merge_rank()])
+
+
+def merge_rank(of: str = "") -> Column:
+    """Orders the versions of a flight in a merge; ``of`` names a struct that holds the version."""
+    c = {name: F.col(f"{of}.{name}" if of else name) for name in ("fetched_at", "source", "seq", "position")}
+    return F.struct(c["fetched_at"], (c["source"] == "pages").alias("from_pages"), c["seq"], c["position"])
+
+
+def merge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The versions of ``new`` that a merge adds to the latest versions ``old``, each with the version it replaces.
+
+    Both have the merge columns, ``source`` included, and the same others.  The replaced version is the struct
+    ``old``, null if the flight (or a version without a flight id) is new.  What is already there, or older,
+    is left out, so the same rows merged again change nothing.  Each side has a flight once: no key is hot.
+    """
+    columns = new.columns
+    named = F.col("fa_flight_id").isNotNull()
+    latest = newest_of(new.where(named), VERSION_KEY, [merge_rank()])
+    stored = old.where(named).select(*VERSION_KEY, F.struct(*columns).alias("old"))
+    pairs = latest.join(stored, [*VERSION_KEY], "left").select(*columns, "old")
+    changed = pairs.where(F.col("old").isNull() | (merge_rank() > merge_rank("old")))
+    known = old.where(~named).select("source", "seq", "position")
+    n, k = new.where(~named).distinct().alias("n"), known.alias("k")
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in known.columns]
+    loose = n.join(k, same, "left_anti").withColumn("old", F.lit(None).cast(pairs.schema["old"].dataType))
+    return changed.unionByName(loose)

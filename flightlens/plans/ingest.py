@@ -9,9 +9,10 @@ from flightlens.operators import versions as V
 from flightlens.plans import AS_OF
 from flightlens.plans import duckdb_sql as Q
 from flightlens.schemas import AIRPORT_DIM, ARCHIVE, COVERAGE
-from flightlens.session import use_utc, work_path
+from flightlens.session import stored, use_utc, work_path
 from flightlens.sources import archive as AR
 from flightlens.sources import export as EX
+from flightlens.sources import merge as M
 from flightlens.sources import pages as P
 from flightlens.sources import store, tables
 
@@ -78,20 +79,23 @@ def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+UPSERT_COLUMNS = ("airport", "feed", "fa_flight_id", "source", "seq", "position", "fetched_at", "ident", "status")
+
+
 def merge_pages_into_archive(spark: SparkSession, base: str, records: DataFrame, pages: DataFrame) -> DataFrame:
-    """Merge new page records into ``records``, publish the latest versions together with
-    the quarantine of bad pages, and return the merged archive read back."""
-    old = V.distinct_versions(records.select("airport", "feed", "fa_flight_id", "fetched_at",
-                                             F.col("fetch_seq").alias("seq"),
-                                             F.lit(None).cast("int").alias("position"), "ident", "status"))
-    parsed = P.parsed_records(pages)
-    new = parsed.select("airport", "feed", F.col("r.fa_flight_id").alias("fa_flight_id"), "fetched_at",
-                        F.col("page_id").alias("seq"), "position",
-                        F.col("r.ident").alias("ident"), F.col("r.status").alias("status"))
-    columns = ["airport", "feed", "fa_flight_id", "source", "seq", "position", "fetched_at", "ident", "status"]
-    merged = V.merge_page_records(old, new).select(*columns)
-    store.publish(spark, base, {"archive": merged, "quarantine": P.quarantine(pages)})
-    return store.read_table(spark, base, "archive", merged.schema)
+    """Merge the records of landed pages into the archive under ``base``, which starts from ``records``.
+
+    Only event dates that change are written.  Without new records the archive stays as it is, and only bad pages
+    that are not yet in quarantine are saved.  Returns the archive read back.
+    """
+    new = M.page_versions(P.distinct_pages(pages))
+    if store.latest_committed(spark, base) is None:
+        M.start(spark, base, M.record_versions(records))
+    bad = P.quarantine(pages)
+    known = store.read_table(spark, base, "quarantine", bad.schema)
+    bad = stored(bad.join(known.select("page_id"), "page_id", "left_anti").select(*known.columns), "bad-pages")
+    M.merge(spark, base, new, tables={} if bad.isEmpty() else {"quarantine": known.unionByName(bad)}, keep=["quarantine"])
+    return M.read(spark, base, new).select(*UPSERT_COLUMNS)
 
 
 _UPSERT_NEW = (f"{_PAGES}, nv AS (SELECT airport, feed, {_json_field('fa_flight_id')} AS fa_flight_id, "

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flightlens.operators.versions import distinct_versions
+from flightlens.plans.ingest import UPSERT_COLUMNS
 from flightlens.session import use_utc, work_path
+from flightlens.sources import merge as M
 from flightlens.sources import tables
 from flightlens.streaming import pages as S
 
@@ -32,12 +32,18 @@ def stream_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed pages folded batch by batch into the archive that starts from the record table."""
     use_utc(spark)
-    initial = distinct_versions(tables.flight_records(spark, data_dir).select(
-        "airport", "feed", "fa_flight_id", "fetched_at", F.col("fetch_seq").alias("seq"),
-        F.lit(None).cast("int").alias("position"), "ident", "status"))
+    initial = M.record_versions(tables.flight_records(spark, data_dir))
     stream = S.page_stream(spark, f"{data_dir.rstrip('/')}/{PAGE_TABLE}")
     base = work_path(spark, "stream-upsert")
-    return S.run_upsert(spark, stream, initial, f"{base}/state", f"{base}/checkpoint")
+    return S.run_upsert(spark, stream, initial, f"{base}/state", f"{base}/checkpoint").select(*UPSERT_COLUMNS)
+
+
+def stream_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each flight that newly turns cancelled or diverted on the pages that stream in."""
+    use_utc(spark)
+    stream = S.page_stream(spark, f"{data_dir.rstrip('/')}/{PAGE_TABLE}", replays=True)
+    base = work_path(spark, "alerts")
+    return S.run_disruption_alerts(spark, stream, tables.flight_records(spark, data_dir), f"{base}/state", f"{base}/checkpoint")
 
 
 def _reference_sql():
@@ -74,3 +80,25 @@ def _upsert_sql():
 
 
 STREAM_UPSERT_SQL = _upsert_sql()
+
+
+def _alerts_sql():
+    from flightlens.functions.display import STATUS_CLASSES
+    from flightlens.plans.ingest import _PAGES, _json_field
+
+    def alert(status: str, cancelled: str, diverted: str) -> str:
+        words = {css: ", ".join(f"'{w}'" for w, c in STATUS_CLASSES.items() if c == css) or "''" for css in ("status-bad", "status-warn")}
+        return (f"CASE WHEN {cancelled} THEN 'cancelled' WHEN {diverted} THEN 'diverted' WHEN lower({status}) IN "
+                f"({words['status-bad']}) THEN 'cancelled' WHEN lower({status}) IN ({words['status-warn']}) THEN 'diverted' END")
+
+    page = alert(_json_field("status"), f"coalesce({_json_field('cancelled')} = 'true', false)", f"coalesce({_json_field('diverted')} = 'true', false)")
+    key = "airport, feed, fa_flight_id, alert"
+    return (f"WITH {_PAGES}, a AS (SELECT airport, feed, {_json_field('fa_flight_id')} AS fa_flight_id, {page} AS alert, fetched_at, "
+            f"page_id, position, {_json_field('ident')} AS ident FROM pr), k AS (SELECT airport, feed, fa_flight_id, "
+            f"{alert('status', 'coalesce(cancelled, false)', 'coalesce(diverted, false)')} AS alert FROM flight_records), n AS (SELECT *, "
+            f"row_number() OVER (PARTITION BY {key} ORDER BY fetched_at, page_id, position) AS i FROM a WHERE fa_flight_id IS NOT NULL "
+            f"AND alert IS NOT NULL) SELECT {key}, fetched_at AS alerted_at, ident FROM n WHERE i = 1 AND ({key}) NOT IN (SELECT ({key}) "
+            "FROM k WHERE fa_flight_id IS NOT NULL AND alert IS NOT NULL)")
+
+
+STREAM_DISRUPTION_ALERTS_SQL = _alerts_sql()

@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.config import LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS
+from flightlens.functions import display as D
 from flightlens.functions import times as T
 from flightlens.operators.revisions import seconds_between
-from flightlens.operators.versions import merge_page_records
 from flightlens.schemas import FETCH_PAGES, RECORD_FIELDS
+from flightlens.sources import merge as M
 from flightlens.sources import pages as P
 from flightlens.sources import store
 
 
 def page_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages (one file, or a folder of files) as a stream, replayed pages dropped."""
+                max_files_per_trigger: int | None = None, replays: bool = False) -> DataFrame:
+    """Landed pages (one file, or a folder of files) as a stream; replayed pages are dropped unless ``replays``."""
     reader = spark.readStream.schema(FETCH_PAGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -33,7 +34,8 @@ def page_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = N
     fs, path = store._fs(spark, landing_dir)
     if fs.isFile(path):  # a file stream watches folders only
         reader, landing_dir = reader.option("pathGlobFilter", path.getName()), path.getParent().toString()
-    return reader.parquet(landing_dir).dropDuplicates(["page_id"])
+    pages = reader.parquet(landing_dir)
+    return pages if replays else pages.dropDuplicates(["page_id"])
 
 
 def _run(query) -> None:
@@ -104,38 +106,66 @@ def run_feed_counts(spark: SparkSession, stream: DataFrame, base: str, checkpoin
                     F.coalesce("flights", F.lit(0)).cast("long").alias("flights")))
 
 
-ARCHIVE_COLUMNS = ["airport", "feed", "fa_flight_id", "source", "seq", "position", "fetched_at", "ident", "status"]
-
-
-def _fold_upsert(spark: SparkSession, base: str, initial: DataFrame):
+def _fold_upsert(spark: SparkSession, base: str):
     def fold(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.committed_batch(spark, base):
             return
-        parsed = P.records_of(batch).withColumn("r", F.from_json("record", RECORD_FIELDS))
-        new = parsed.select("airport", "feed", F.col("r.fa_flight_id").alias("fa_flight_id"), "fetched_at",
-                            F.col("page_id").alias("seq"), "position", F.col("r.ident").alias("ident"),
-                            F.col("r.status").alias("status"))
-        latest = store.latest_committed(spark, base)
-        old = initial if latest is None else spark.read.parquet(f"{latest[2]}/archive")
         bad = batch.where(~P.is_valid_page()).select("page_id", "airport", "feed", "fetched_at")
-        old_bad = (spark.createDataFrame([], "page_id long, airport string, feed string, fetched_at timestamp")
-                   if latest is None else spark.read.parquet(f"{latest[2]}/quarantine"))
-        merged = merge_page_records(old, new).select(*ARCHIVE_COLUMNS)
-        store.publish(spark, base, {"archive": merged, "quarantine": old_bad.unionByName(bad)}, batch=batch_id)
+        known = store.read_table(spark, base, "quarantine", bad.schema)
+        M.merge(spark, base, M.page_versions(batch), batch=batch_id, tables={"quarantine": known.unionByName(bad)})
     return fold
 
 
 def run_upsert(spark: SparkSession, stream: DataFrame, initial: DataFrame, base: str, checkpoint: str) -> DataFrame:
-    """Drain the stream, merging each batch into the archive that starts as ``initial``.
+    """Drain the stream, merging each batch into the archive that starts as ``initial`` (see ``merge.record_versions``).
 
-    ``initial`` has the merge columns without ``source`` (earlier versions).
+    Each batch publishes a complete version of the archive, but writes only the event dates that it changes.
     Returns the final archive, which equals the batch merge of all pages.
     """
-    q = stream.writeStream.foreachBatch(_fold_upsert(spark, base, initial)).option(
+    if store.latest_committed(spark, base) is None:
+        M.start(spark, base, initial)
+    q = stream.writeStream.foreachBatch(_fold_upsert(spark, base)).option(
         "checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    latest = store.latest_committed(spark, base)
-    if latest is None:
-        none = initial.where(F.lit(False))
-        return merge_page_records(initial, none).select(*ARCHIVE_COLUMNS)
-    return spark.read.parquet(f"{latest[2]}/archive")
+    return M.read(spark, base, initial)
+
+
+ALERT = ("airport", "feed", "fa_flight_id", "alert")
+
+
+def disruption(status="status", cancelled="cancelled", diverted="diverted"):
+    """``cancelled`` or ``diverted`` where a record shows it, else null."""
+    shown = D.status_class(status, cancelled, diverted)
+    return F.when(shown == "status-bad", "cancelled").when(shown == "status-warn", "diverted")
+
+
+def disruptions(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """The first record of each flight that shows it cancelled or diverted, unless stored ``records`` show that too.
+
+    On a stream the first record of each flight is state that Spark keeps in its state store and saves with the
+    progress; pages may come twice and in any order.  Versions without a flight id raise no alert.
+    """
+    rows = P.records_of(pages).withColumn("r", F.from_json("record", RECORD_FIELDS))
+    alert = disruption("r.status", "r.cancelled", "r.diverted").alias("alert")
+    first = F.struct("fetched_at", "page_id", "position", F.col("r.ident").alias("ident")).alias("first")
+    named = (F.col("fa_flight_id").isNotNull()) & F.col("alert").isNotNull()
+    shown = rows.select("airport", "feed", F.col("r.fa_flight_id").alias("fa_flight_id"), alert, first).where(named)
+    known = records.select("airport", "feed", "fa_flight_id", disruption().alias("alert")).where(named).distinct()
+    return shown.join(known, [*ALERT], "left_anti").groupBy(*ALERT).agg(F.min("first").alias("first"))
+
+
+def run_disruption_alerts(spark: SparkSession, stream: DataFrame, records: DataFrame, base: str, checkpoint: str) -> DataFrame:
+    """Drain the stream and save the alerts that each batch raises or corrects; return all alerts, each once."""
+    alerts = disruptions(stream, records)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.committed_batch(spark, base):
+            store.publish(spark, base, {"alerts": batch.withColumn("batch", F.lit(batch_id))}, batch=batch_id,
+                          sliced={"alerts": ("batch", [str(batch_id)])})
+
+    q = (alerts.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    _run(q)
+    saved = store.read_table(spark, base, "alerts", alerts.schema)
+    return (saved.groupBy(*ALERT).agg(F.min("first").alias("first"))
+            .select(*ALERT, F.col("first.fetched_at").alias("alerted_at"), F.col("first.ident").alias("ident")))

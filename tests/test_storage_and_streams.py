@@ -12,6 +12,7 @@ from flightlens.plans import ingest
 from flightlens.schemas import ARCHIVE, FETCH_PAGES, FLIGHT_RECORDS
 from flightlens.session import work_path
 from flightlens.sources import archive as AR
+from flightlens.sources import merge
 from flightlens.sources import pages as P
 from flightlens.sources import store, tables
 from flightlens.streaming import pages as S
@@ -73,8 +74,7 @@ def test_stream_upsert_restart_and_replay_equal_batch(spark, sf001):
     landing = tempfile.mkdtemp(prefix="landing-")
     _split_pages(spark, sf001, landing, 4)
     records = tables.flight_records(spark, sf001)
-    initial = records.select("airport", "feed", "fa_flight_id", "fetched_at", F.col("fetch_seq").alias("seq"),
-                             F.lit(None).cast("int").alias("position"), "ident", "status").distinct()
+    initial = merge.record_versions(records)
     base = work_path(spark, "stream")
     first = S.page_stream(spark, landing, "pages-00[01].parquet", max_files_per_trigger=1)
     S.run_upsert(spark, first, initial, f"{base}/state", f"{base}/checkpoint")
@@ -84,7 +84,7 @@ def test_stream_upsert_restart_and_replay_equal_batch(spark, sf001):
     out = S.run_upsert(spark, rest, initial, f"{base}/state", f"{base}/checkpoint")
     batch = ingest.merge_pages_into_archive(spark, work_path(spark, "batch"), records,
                                             tables.fetch_pages(spark, sf001))
-    assert Counter(spark_rows(out)[1]) == Counter(spark_rows(batch.select(*out.columns))[1])
+    assert Counter(spark_rows(out.select(*batch.columns))[1]) == Counter(spark_rows(batch)[1])
 
 
 def test_stream_feed_counts_count_replays_once(spark, sf001):
