@@ -73,19 +73,19 @@ def split(delays: DataFrame, test_start: dt.datetime | str, test_end: dt.datetim
 
 
 def baseline(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The reference forecast: training median of the row's (airport, origin code),
-    else the overall training median."""
-    pair = _median(train, ["airport", "origin_code"], "delay", "pair_median")
-    overall = _median(train, [], "delay", "overall").withColumnRenamed("overall", "baseline_overall")
+    """The forecast to beat: the training median of the row's (airport, origin code), or of all training rows for a
+    row without a code or an unseen pair.  The median of an even number of delays is the mean of the middle two;
+    Spark finds it from counts of the distinct delays."""
+    pair = (train.where(T.non_empty("origin_code")).groupBy("airport", "origin_code").agg(F.median("delay").alias("pair_median")))
+    overall = train.agg(F.median("delay").alias("overall_median")).withColumn("_all", F.lit(1))
     df = join_dimension(test.withColumn("_all", F.lit(1)), overall, "_all")
-    df = df.join(pair, [df.airport == pair.airport, df.origin_code.eqNullSafe(pair.origin_code)], "left") \
-        .drop(pair.airport).drop(pair.origin_code)
-    return df.withColumn("baseline_delay", F.coalesce("pair_median", "baseline_overall").cast("double"))
+    df = join_dimension(df, pair, ["airport", "origin_code"])
+    return df.withColumn("baseline_delay", F.coalesce("pair_median", "overall_median")).drop("_all", "pair_median", "overall_median")
 
 
 def evaluate(model: dict[str, DataFrame], train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: test rows, mean absolute error of the model and of the baseline."""
     scored = baseline(train, predict(model, test))
     return scored.agg(F.count(F.lit(1)).alias("test_rows"),
-                      F.avg(F.abs(F.col("predicted_delay") - F.col("delay"))).alias("model_mae"),
-                      F.avg(F.abs(F.col("baseline_delay") - F.col("delay"))).alias("baseline_mae"))
+                      F.avg(F.abs(F.col("predicted_delay") - F.col("delay"))).alias("model_error"),
+                      F.avg(F.abs(F.col("baseline_delay") - F.col("delay"))).alias("baseline_error"))

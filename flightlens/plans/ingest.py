@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators import versions as V
+from flightlens.operators import sync as S
 from flightlens.plans import AS_OF
 from flightlens.plans import duckdb_sql as Q
 from flightlens.schemas import AIRPORT_DIM, ARCHIVE, COVERAGE
@@ -14,6 +14,7 @@ from flightlens.sources import archive as AR
 from flightlens.sources import export as EX
 from flightlens.sources import merge as M
 from flightlens.sources import pages as P
+from flightlens.sources import provider as PR
 from flightlens.sources import store, tables
 
 
@@ -33,6 +34,15 @@ PAGE_SCAN_SQL = (f"WITH {_PAGES} SELECT page_id, position::INTEGER AS position,
                  f"record::VARCHAR AS record FROM pr")
 
 
+def range_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page of the provider's answer to each range that is still to be fetched, landed as pages."""
+    use_utc(spark)
+    plan = S.clip_to_limits(S.fetch_plan(tables.fetch_requests(spark, data_dir), tables.coverage(spark, data_dir)), tables.hubs(spark, data_dir))
+    ranges = plan.where("fetch_start IS NOT NULL").select("airport", "feed", F.col("fetch_start").alias("range_start"),
+                                                          F.col("fetch_end").alias("range_end"))
+    return PR.as_landed_pages(PR.answered_pages(ranges, tables.provider_pages(spark, data_dir)), AS_OF)
+
+
 def page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive rows of every record on every valid landed page; bad pages are quarantined.
 

@@ -47,19 +47,33 @@ def locate(routes: DataFrame, dim: DataFrame, catalogue: DataFrame) -> DataFrame
         *routes.columns, "at.latitude", "at.longitude", "located_by")
 
 
+def known_airports(spark: SparkSession, base: str, dim: DataFrame) -> DataFrame:
+    """The coordinate dimension kept under ``base``; before the first save it is ``dim``."""
+    if store.latest_committed(spark, base) is None:
+        return dim
+    return store.read_table(spark, base, "airport_dim", AIRPORT_DIM)
+
+
+def save_airports(spark: SparkSession, base: str, codes: DataFrame, dim: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Save ``dim`` with the catalogue's coordinates of new ``codes`` under ``base``, and read it back.
+
+    Codes found nowhere are saved as ``rejects`` and looked up again by the next run."""
+    found, rejects = RT.airport_dim_refresh(codes, dim, catalogue)
+    store.publish(spark, base, {"airport_dim": found.drop("status"), "rejects": rejects})
+    return known_airports(spark, base, dim)
+
+
 def history_routes(spark: SparkSession, base: str, records: DataFrame, hubs: DataFrame, dim: DataFrame, catalogue: DataFrame,
                    now: Instant) -> DataFrame:
     """Located history routes with their first ten flights.
 
     Airports that only the catalogue knows are added to the coordinate dimension kept under ``base`` (it starts as
-    ``dim``), so the next run finds them there; codes found nowhere are saved as ``rejects`` and looked up again."""
-    if store.latest_committed(spark, base) is not None:
-        dim = store.read_table(spark, base, "airport_dim", AIRPORT_DIM)
+    ``dim``), so the next run finds them there."""
+    dim = known_airports(spark, base, dim)
     rows = stored(RT.history_route_rows(B.history_rows(records, hubs, now)), "history-routes")
     routes = stored(locate(RT.route_counts(rows), dim, catalogue), "located-routes")
     codes = routes.where(T.non_empty("other_code")).select(F.col("other_code").alias("code"))
-    added, rejects = RT.airport_dim_refresh(codes, dim, catalogue)
-    store.publish(spark, base, {"airport_dim": added.drop("status"), "rejects": rejects})
+    save_airports(spark, base, codes, dim, catalogue)
     details = RT.route_details(rows).groupBy(*RT.ROUTE_KEY).agg(F.array_sort(F.collect_list(F.struct("rank", "detail"))).alias("d"))
     out = routes.where("located_by IS NOT NULL").join(details, [*RT.ROUTE_KEY])
     return out.select("airport", "direction", "route_key", "label", "flights", "latitude", "longitude", "located_by",

@@ -40,6 +40,12 @@ FETCH_PAGES = T.StructType([
     T.StructField("fetched_at", TS), T.StructField("page_seq", L), T.StructField("body", S),
 ])
 
+#: the provider's answers to range requests, one row per page
+PROVIDER_PAGES = T.StructType([
+    T.StructField("airport", S), T.StructField("feed", S), T.StructField("range_start", TS),
+    T.StructField("range_end", TS), T.StructField("page", L), T.StructField("body", S),
+])
+
 FETCH_REQUESTS = T.StructType([
     T.StructField("request_id", L), T.StructField("airport", S), T.StructField("feed", S),
     T.StructField("window_start", TS), T.StructField("window_end", TS),
@@ -71,6 +77,7 @@ TABLES: dict[str, T.StructType] = {
     "flight_records": FLIGHT_RECORDS,
     "fetch_pages": FETCH_PAGES,
     "fetch_requests": FETCH_REQUESTS,
+    "provider_pages": PROVIDER_PAGES,
     "coverage": COVERAGE,
     "airport_catalogue": AIRPORT_CATALOGUE,
     "airport_dim": AIRPORT_DIM,

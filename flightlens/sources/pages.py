@@ -122,12 +122,14 @@ def flatten_records(records: DataFrame, keep=("page_id", "position", "airport",
 
 
 def landing_number(page_id: Column, position: Column) -> Column:
-    """A landing number for a page's record: above every stored one (those are below 2**62) and its own.
+    """A landing number for a page's record, above every stored one (those are below 2**62) and its own.
 
-    A page of at most 2 GB of text holds fewer than 2**30 records; a page id of 2**32 or more fails the job.
+    Page ids below 2**32 keep their order.  Larger ones leave no room for a position, so their records get a hash of
+    both: still their own, but in no order.
     """
-    fits = F.raise_error(F.lit("page ids of 2**32 or more are not supported")).cast("bigint")
-    return F.when(page_id.between(0, 2**32 - 1), F.lit(2**62) + page_id * F.lit(2**30) + position).otherwise(fits)
+    ordered = F.lit(2**62) + page_id * F.lit(2**30) + position
+    hashed = F.lit(2**62) + F.xxhash64(page_id, position).bitwiseAND(F.lit(2**62 - 1))
+    return F.when(page_id.between(0, 2**32 - 1), ordered).otherwise(hashed)
 
 
 def records_from_pages(pages: DataFrame) -> DataFrame:

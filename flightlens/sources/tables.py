@@ -28,6 +28,10 @@ def fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_requests")
 
 
+def provider_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "provider_pages")
+
+
 def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "coverage")
 

@@ -100,7 +100,7 @@ def test_reachability_matches_bfs(spark, sf001):
 def test_forecast_beats_route_median(spark, sf001):
     q = AN.delay_forecast_quality(spark, sf001).first()
     assert q.test_rows > 0
-    assert q.model_mae <= 0.95 * q.baseline_mae
+    assert q.model_error <= 0.95 * q.baseline_error
     assert AN.delay_forecast(spark, sf001).count() == q.test_rows
 
 
@@ -111,3 +111,13 @@ def test_long_chain_is_one_component_and_wholly_reachable(spark):
     nodes = spark.createDataFrame([(c,) for c in codes], "code string")
     found = G.connected_components(nodes, spark.createDataFrame(edges, "a string, b string")).collect()
     assert len(found) == 131 and {r.component for r in found} == {"C000"}
+
+
+def test_baseline_takes_the_mean_of_the_middle_two(spark):
+    """Delays made up for the test; rows without a code get the median of all."""
+    from flightlens.operators import forecast
+    schema = "airport string, origin_code string, delay long"
+    train = spark.createDataFrame([("H", "A", 0), ("H", "A", 5), ("H", "", 90), ("H", None, 91), ("H", "B", 7)], schema)
+    test = spark.createDataFrame([("H", "A", 0), ("H", "", 0), ("H", None, 0), ("K", "A", 0)], schema)
+    found = {(r.airport, r.origin_code): r.baseline_delay for r in forecast.baseline(train, test).collect()}
+    assert found == {("H", "A"): 2.5, ("H", ""): 7.0, ("H", None): 7.0, ("K", "A"): 7.0}

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from flightlens.operators.routes import hub_coordinates
-from flightlens.plans import reports
+from flightlens.plans import reports, synced
+from flightlens.session import work_path
+from flightlens.sources import store
 
 
 def sections(df):
@@ -41,9 +43,24 @@ def test_hub_without_coordinates_stops_the_run(spark, columns):
         hub_coordinates(hubs, dim, catalogue).select(*columns).collect()
 
 
-def test_new_airports_take_their_place_from_the_catalogue(spark, sf0001):
-    code = spark.read.parquet(f"{sf0001}/airport_catalogue.parquet").join(
-        spark.read.parquet(f"{sf0001}/airport_dim.parquet"), "code", "left_anti").where("latitude is not null").first()
-    routes = spark.createDataFrame([(code.code,)], "other_code string")
-    known = reports.known_airports(spark, sf0001, routes).where(f"code = '{code.code}'").first()
-    assert (known.latitude, known.longitude) == (code.latitude, code.longitude)
+def test_new_airports_take_their_place_from_the_catalogue_and_are_remembered(spark, sf0001):
+    dim, catalogue = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("airport_dim", "airport_catalogue"))
+    code = catalogue.join(dim, "code", "left_anti").where("latitude is not null").first()
+    base = work_path(spark, "airports-test")
+    assert synced.known_airports(spark, base, dim).where(f"code = '{code.code}'").isEmpty()
+    synced.save_airports(spark, base, spark.createDataFrame([(code.code,), ("NOWHERE",)], "code string"), dim, catalogue)
+    known = synced.known_airports(spark, base, dim).where(f"code in ('{code.code}', 'NOWHERE')").collect()
+    assert [(r.code, r.latitude, r.longitude) for r in known] == [(code.code, code.latitude, code.longitude)]
+
+
+@pytest.mark.parametrize("report", [reports.daily_report, reports.history_report])
+def test_each_run_replaces_the_last_report(spark, sf0001, report):
+    folder = work_path(spark, "report-test")
+    report(spark, sf0001, "2025-04-12T00:00:00Z", folder)
+    later = sections(report(spark, sf0001, "2025-04-13T00:00:00Z", folder))
+    assert {r["window_end"][:10] for r in later["windows"]} <= {"2025-04-13", "2025-04-14"}
+    assert store.latest_committed(spark, f"{folder}/report")[0] == 2
+    if "history" in later:
+        total = Counter(r["airport"] for r in later["history"])
+        assert total and {r["airport"]: r["arrivals"] + r["departures"] for r in later["summary"] if r["arrivals"] + r["departures"]} == total
+        assert sum(r["flights"] for r in later["routes"]) == len(later["history"])

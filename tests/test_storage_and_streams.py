@@ -159,9 +159,9 @@ def test_sync_catches_late_records_and_saves_coverage_without_rewriting(spark):
     coverage = spark.createDataFrame([("H", "arrivals", day(3), day(10))], COVERAGE)
     base = work_path(spark, "sync")
     assert {r.fa_flight_id for r in sync(spark, base, requests, hubs, pages, None, coverage).collect()} == {"late", "today"}
-    first = store._table_path(spark, store.latest_committed(spark, base)[2], "archive")
+    first = store.slices_of(spark, base, "archive")
     again = sync(spark, base, requests, hubs, pages.where("false"))
-    assert again.count() == 2 and store._table_path(spark, store.latest_committed(spark, base)[2], "archive") == first
+    assert again.count() == 2 and store.slices_of(spark, base, "archive") == first
     empty = work_path(spark, "sync-empty")
     assert sync(spark, empty, requests, hubs, pages.where("false")).count() == 0
     assert AR.read_coverage(spark, empty).count() == 1
