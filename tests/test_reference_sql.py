@@ -9,7 +9,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import compare
 
-MODULES = ["boards", "columns", "traffic", "routes", "sync", "ingest", "analytics", "streams", "archive", "synced"]
+MODULES = ["boards", "columns", "traffic", "routes", "sync", "ingest", "analytics", "streams", "archive", "synced", "trends"]
 
 
 def jobs_with_reference():
