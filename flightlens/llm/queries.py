@@ -56,7 +56,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the strings of 400 bytes that occur more than once."""
     found = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        (F.size("removed") > 0).alias("has_repeats"))
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
