@@ -105,6 +105,20 @@ def class_counts(labelled: DataFrame) -> np.ndarray:
     return counts
 
 
+def flat_rows(own: pa.ListArray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of all rows one after the other, their scaled values, and where each row ends.
+
+    As in ``Model.values``, each row has length 1 and the constant feature behind it."""
+    sizes = np.diff(own.offsets.to_numpy())
+    ends = np.cumsum(sizes + 1)
+    places = np.insert(own.flatten().to_numpy(), np.cumsum(sizes), np.int32(FEATURES))
+    values = np.append(ratios, 0.0).astype(np.float32)[places]
+    length = np.sqrt(np.add.reduceat(values**2, ends - sizes - 1))
+    values /= np.repeat(np.maximum(length, np.float32(1e-9)), sizes + 1)
+    values[ends - 1] = 1
+    return places, values, ends
+
+
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     """Fit on columns ``doc_id``, ``text`` and ``label`` (1: good, 0: bad; others are left out).
 
@@ -127,11 +141,10 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return Model(ratios, np.zeros(FEATURES + 1), 0.0, float(np.log(share / (1 - share))))
-    rows = [x.values.to_numpy() for x in chosen["own"]]
-    plain = Model(ratios, np.zeros(FEATURES + 1), 1.0, 0.0)
-    values = [plain.values(own).astype(np.float32) for own in rows]
-    places = [np.append(own, np.int32(FEATURES)) for own in rows]
-    cut = len(rows) - len(rows) // 5
+    places, values, ends = flat_rows(chosen["own"].combine_chunks(), ratios)
+    del chosen
+    places, values = np.split(places, ends[:-1]), np.split(values, ends[:-1])
+    cut = len(places) - len(places) // 5
     weights = descend(places[:cut], values[:cut], np.where(labels[:cut] == 1, 1.0, -1.0), FEATURES + 1)
     margins = np.array([weights[p] @ v for p, v in zip(places[cut:], values[cut:], strict=True)])
     return Model(ratios, weights, *logistic(margins, labels[cut:]))
