@@ -225,7 +225,7 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", to: str = "token_i
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(list(codec(name).encode_column(texts)), pa.binary())
+        return pa.array(codec(name).encode_column(texts), pa.binary(), size=len(texts))
 
     return df.withColumn(to, ids(F.col(text)))
 
