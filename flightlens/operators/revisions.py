@@ -10,6 +10,7 @@ from flightlens.config import EVENT_FIELDS, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECO
 from flightlens.functions import times as T
 from flightlens.operators.ordering import number_rows, running, sorted_slices
 from flightlens.operators.versions import VERSION_KEY, distinct_versions, latest_records, newest_of
+from flightlens.session import stored
 
 
 def seconds_between(later, earlier):
@@ -23,15 +24,16 @@ def late_landings(records: DataFrame, buffer_seconds: int = LIVE_REFETCH_BUFFER_
 
     ``first_seen`` tells whether any version of the same flight was fetched
     earlier; the earliest fetch per flight comes from a map-side combined
-    aggregate joined back on the flight key.
+    aggregate joined back on the flight key.  It is stored first, so that Spark
+    can split the join where one id (such as an empty one) has very many versions.
     """
     versions = distinct_versions(records.where(F.col("feed").isin(*LIVE_FEEDS))
                                  .select("fetch_seq", *VERSION_KEY, "fetched_at", *EVENT_FIELDS))
     late = (versions.select("fetch_seq", *VERSION_KEY, "fetched_at", T.event_time().alias("event_time"))
             .withColumn("lag_seconds", seconds_between("fetched_at", "event_time"))
             .where(F.col("lag_seconds") > buffer_seconds))
-    first = (versions.where(F.col("fa_flight_id").isNotNull()).groupBy(*VERSION_KEY)
-             .agg(F.min("fetched_at").alias("first_fetched")))
+    named = records.where(F.col("feed").isin(*LIVE_FEEDS) & F.col("fa_flight_id").isNotNull())
+    first = stored(named.groupBy(*VERSION_KEY).agg(F.min("fetched_at").alias("first_fetched")), "first-fetches")
     out = late.join(first, list(VERSION_KEY), "left")
     first_seen = F.col("fa_flight_id").isNull() | (F.col("fetched_at") <= F.col("first_fetched"))
     return out.select("fetch_seq", "airport", "feed", "fa_flight_id", "event_time", "fetched_at",

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.config import (DAILY_WINDOW_SECONDS, EVENT_TIMES, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS,
+from flightlens.config import (DAILY_WINDOW_SECONDS, EVENT_FIELDS, EVENT_TIMES, LIVE_FEEDS, LIVE_REFETCH_BUFFER_SECONDS,
                                SCHEDULED_FEEDS)
 from flightlens.functions.times import event_time
 from flightlens.operators.common import Instant, instant_lit, to_instant
 from flightlens.operators.versions import VERSION_KEY, VERSION_ORDER, newest_of
+from flightlens.session import stored
 
 Window = tuple[dt.datetime, dt.datetime]
 
@@ -57,6 +58,24 @@ def latest_in_windows(records: DataFrame, windows: dict[str, Window], columns: S
     return in_feed_windows(latest.withColumns(event), windows).unionByName(loose)
 
 
+def latest_in_requests(records: DataFrame, requests: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per request and latest version, with ``columns``, whose event time lies in the request's window.
+
+    As in :func:`latest_in_windows`, only flights with some version on a requested day get to the latest-version step.
+    """
+    rows = records.select(*dict.fromkeys(["fetch_seq", *VERSION_KEY, "fetched_at", *columns, *EVENT_FIELDS]))
+    days = stored(request_days(requests).select("airport", "feed", "event_date").distinct(), "requested-days")
+
+    def timed(df: DataFrame) -> DataFrame:
+        return df.withColumn("effective_time", event_time()).withColumn("event_date", F.to_date("effective_time"))
+
+    inside = timed(rows).join(days, days.columns, "left_semi")
+    flights = inside.where(F.col("fa_flight_id").isNotNull()).select(*VERSION_KEY).distinct()
+    latest = newest_of(rows.join(flights, [*VERSION_KEY], "left_semi").select(*rows.columns), VERSION_KEY, VERSION_ORDER)
+    loose = inside.where(F.col("fa_flight_id").isNull()).distinct()
+    return window_filter(timed(latest).unionByName(loose), requests)
+
+
 def report_windows(hubs: DataFrame, now: Instant) -> DataFrame:
     """Request windows of both reports, six rows per hub.
 

@@ -15,6 +15,7 @@ from flightlens.sources import export as EX
 from flightlens.sources import merge as M
 from flightlens.sources import pages as P
 from flightlens.sources import provider as PR
+from flightlens.sources import record_schema as RS
 from flightlens.sources import store, tables
 
 
@@ -127,6 +128,26 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.flatten_records(P.page_records(tables.fetch_pages(spark, data_dir)))
 
 
+def record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of all landed records, kept as one schema that later pages can only widen."""
+    use_utc(spark)
+    return RS.add_pages(spark, work_path(spark, "record-schema"), tables.fetch_pages(spark, data_dir))
+
+
+RECORD_SCHEMA_SQL = (
+    f"WITH RECURSIVE {_PAGES}, f AS (SELECT page_id, position, fetched_at, unnest(json_keys(record)) AS path, "
+    f"unnest(json_keys(record)) AS k, record AS parent FROM pr WHERE json_type(record) = 'OBJECT' UNION ALL "
+    f"SELECT page_id, position, fetched_at, path || '.' || unnest(json_keys(v)), unnest(json_keys(v)), v FROM "
+    f"(SELECT *, json_extract(parent, '$.\"' || k || '\"') AS v FROM f) WHERE json_type(v) = 'OBJECT'), "
+    f"t AS (SELECT *, json_type(json_extract(parent, '$.\"' || k || '\"')) AS kind FROM f), "
+    f"s AS (SELECT path, list_sort(list(DISTINCT CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' "
+    f"WHEN 'ARRAY' THEN 'list' WHEN 'DOUBLE' THEN 'double' ELSE 'long' END) FILTER (WHERE kind NOT IN ('NULL', 'OBJECT'))) AS kinds, "
+    f"count(*) FILTER (WHERE kind NOT IN ('NULL', 'OBJECT'))::BIGINT AS records, min(fetched_at) AS first_seen "
+    f"FROM t GROUP BY path HAVING bool_or(kind <> 'OBJECT')) SELECT path, CASE WHEN kinds IS NULL THEN 'null' "
+    f"WHEN len(kinds) = 1 THEN kinds[1] WHEN kinds = ['double', 'long'] THEN 'double' ELSE 'string' END AS type, "
+    f"records, first_seen FROM s")
+
+
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored record table read with its declared schema (empty if absent)."""
     use_utc(spark)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.config import EVENT_FIELDS
 from flightlens.operators import counts as C
 from flightlens.operators import revisions as R
 from flightlens.operators import versions as V
@@ -35,10 +34,8 @@ LATEST_VERSION_SQL = f"{Q.ARCHIVE_CTES} SELECT fetch_seq, airport, feed, fa_flig
 
 def window_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived latest versions whose event time lies in each request's window."""
-    latest = V.with_event_time(V.latest_records(_records(spark, data_dir), EVENT_FIELDS))
-    archive = latest.withColumn("event_date", F.to_date("effective_time"))
-    requests = tables.fetch_requests(spark, data_dir)
-    return W.window_filter(archive, requests).select("request_id", "fetch_seq", "effective_time")
+    found = W.latest_in_requests(_records(spark, data_dir), tables.fetch_requests(spark, data_dir))
+    return found.select("request_id", "fetch_seq", "effective_time")
 
 
 WINDOW_FILTER_SQL = (f"{Q.ARCHIVE_CTES} SELECT r.request_id, e.fetch_seq, e.effective_time FROM ev e "
