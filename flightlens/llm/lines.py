@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.llm import spans
-from flightlens.session import work_path
+from flightlens.session import stored
 
 
 def line_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,16 +77,15 @@ def drop_common_lines(df: DataFrame, min_documents: int = 10, text: str = "text"
     a text that loses all its lines becomes empty.  Other columns stay, apart from ones named as the two
     new ones, which are replaced.
     """
-    spark = df.sparkSession
     keys = df.select(F.xxhash64(F.col(text)).alias("doc"), distinct_keys(F.col(text)).alias("keys")).where(F.size("keys") > 0)
-    path = work_path(spark, "line-keys")
-    keys.write.parquet(path)
-    lines = spark.read.parquet(path).select("doc", F.explode("keys").alias("key"))
-    common = lines.groupBy("key").count().where(F.col("count") >= min_documents).select("key")
+    lines = stored(keys, "line-keys").select("doc", F.explode("keys").alias("key"))
+    # stored, so that Spark knows its size and can split the join where very many documents have a line
+    common = stored(lines.groupBy("key").count().where(F.col("count") >= min_documents).select("key"), "common-lines")
     # rows with one hash share their keys; if different texts ever do, the added keys are common ones too
     dropped = lines.join(common, "key").groupBy("doc").agg(F.collect_set("key").alias("dropped"))
     columns = [F.col(f"d.`{c}`") for c in df.columns if c not in {text, "n_lines", "n_dropped"}]
     joined = df.alias("d").join(dropped.alias("k"), F.xxhash64(F.col(f"d.`{text}`")) == F.col("k.doc"), "left")
-    result = joined.select(*columns, without_lines(F.col(f"d.`{text}`"), F.col("k.dropped")).alias("_lines"))
-    out = result.select("*", F.col("_lines.text").alias(text), "_lines.n_lines", "_lines.n_dropped").drop("_lines")
+    new = spans.free_name(df.columns, "_lines")
+    result = joined.select(*columns, without_lines(F.col(f"d.`{text}`"), F.col("k.dropped")).alias(new))
+    out = result.select("*", F.col(f"{new}.text").alias(text), f"{new}.n_lines", f"{new}.n_dropped").drop(new)
     return out.select(*[F.col(f"`{c}`") for c in df.columns if c not in {"n_lines", "n_dropped"}], "n_lines", "n_dropped")

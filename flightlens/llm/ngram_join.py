@@ -304,5 +304,5 @@ def similar_groups(df: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     # an id that several rows share may stand in several sets
     n_links = F.when(F.col("doc").isNotNull(), F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
     return (rows.join(named.drop("doc", "key"), "set_key", "left").join(counted, "set_key", "left")
-            .select(F.col("doc").alias(doc_id), "n_shingles", F.coalesce("component", "doc").alias("component_id"),
+            .select(F.col("doc").alias(doc_id), "n_shingles", F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")).alias("component_id"),
                     F.coalesce(n_links, F.lit(0)).alias("n_links")))

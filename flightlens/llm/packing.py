@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 POOL_TOKENS = 4_000_000
 
 SCHEMA = ("token_ids binary, n_tokens int, cumulative_lengths array<int>, position_resets array<int>, "
-          "doc_ids array<bigint>, doc_offsets array<bigint>")
+          "doc_ids array<{doc_id}>, doc_offsets array<bigint>")
 
 
 class Rooms:
@@ -84,7 +84,7 @@ def pack(df: DataFrame, capacity: int, padding: int, doc_id: str = "doc_id", ids
     """
     empty = np.full(capacity, padding, "<u4")
 
-    def sequences(pool: list[tuple[int | None, int, np.ndarray]]) -> pa.RecordBatch:
+    def sequences(pool: list[tuple[object, int, np.ndarray]], doc_kind: pa.DataType) -> pa.RecordBatch:
         rows = []
         for pieces in place(np.array([len(piece) for _, _, piece in pool], np.int64), capacity):
             docs, offsets, parts = zip(*(pool[i] for i in pieces))
@@ -92,7 +92,7 @@ def pack(df: DataFrame, capacity: int, padding: int, doc_id: str = "doc_id", ids
             matrix = empty.copy()
             matrix[:ends[-1]] = np.concatenate(parts)
             rows.append((matrix.tobytes(), ends[-1], ends, ends[:-1], docs, offsets))
-        kinds = (pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()),
+        kinds = (pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(doc_kind),
                  pa.list_(pa.int64()))
         names = [field.split()[0] for field in SCHEMA.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
@@ -106,9 +106,10 @@ def pack(df: DataFrame, capacity: int, padding: int, doc_id: str = "doc_id", ids
                     pool.append((doc, start, tokens[start:start + capacity]))
                     held += len(pool[-1][2])
                     if held >= pool_tokens:
-                        yield sequences(pool)
+                        yield sequences(pool, batch.schema.types[0])
                         pool, held = [], 0
         if pool:
-            yield sequences(pool)
+            yield sequences(pool, batch.schema.types[0])
 
-    return df.select(F.col(doc_id).cast("bigint"), F.col(ids)).mapInArrow(packed, SCHEMA)
+    rows = df.select(F.col(doc_id), F.col(ids))
+    return rows.mapInArrow(packed, SCHEMA.format(doc_id=rows.dtypes[0][1]))

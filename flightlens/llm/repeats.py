@@ -75,13 +75,13 @@ def anchors(texts: pa.Array, length: int, anchor: int) -> Iterator[tuple[np.ndar
             yield (hashes[a:b], region[a:b], place[a:b] - offsets[k]) if a < b else (place[:0],) * 3
 
 
-def cut_regions(length: int, anchor: int, text_column: str):
+def cut_regions(length: int, anchor: int):
     """The bytes around each anchor, ``length`` to either side counted with the anchor itself."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = length - anchor
         for batch in batches:
-            for text, places in zip(batch.column(text_column), batch.column("_places"), strict=True):
+            for text, places in zip(batch.column("text"), batch.column("places"), strict=True):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 data = np.concatenate([np.full(before, OUTSIDE, np.uint8), data, np.full(length, OUTSIDE, np.uint8)])
                 rows = places.values.flatten()
@@ -211,10 +211,12 @@ def remove_repeats(df: DataFrame, length: int = 400, anchor: int = 128, doc_id:
 
     # never null, so that both joins below can read one shuffle of the texts
     name = F.coalesce(F.unhex(F.md5(F.concat_ws("\n", F.col(doc_id).cast("string"), F.col(text)))), F.lit(b""))
-    named = df.withColumn("_doc", name)
+    doc, places, spans_found, result = (spans.free_name(df.columns, c) for c in ("_doc", "_places", "_found", "_result"))
+    named = df.withColumn(doc, name)
     found = saved(named.where(F.octet_length(text) >= length)
-                  .select(F.col("_doc").alias("doc"), F.inline(find(F.col(text)))), "anchors")
-    often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+                  .select(F.col(doc).alias("doc"), F.inline(find(F.col(text)))), "anchors")
+    # stored before the join, so that Spark can split it where very many texts have an anchor
+    often = saved(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     found = saved(found.join(often, "anchor"), "shared-anchors")
     # equal regions are compared with others once; two of them are kept, so that they find each other
     regions = found.groupBy("anchor", "region").agg(
@@ -223,18 +225,21 @@ def remove_repeats(df: DataFrame, length: int = 400, anchor: int = 128, doc_id:
     frequent = saved(regions.groupBy("anchor").agg(F.sum("copies").alias("members")).where(F.col("members") > PART),
                      "frequent-anchors")
     regions = regions.join(frequent, "anchor", "left").withColumn("members", F.coalesce("members", F.lit(1)))
-    wanted = (regions.groupBy(F.col("at.doc").alias("_doc"))
-              .agg(F.collect_list(F.struct("at.place", "anchor", "region", "copies", "members")).alias("_places")))
-    cut = (named.join(wanted, "_doc")
-           .mapInArrow(cut_regions(length, anchor, text),
+    wanted = (regions.groupBy(F.col("at.doc").alias(doc))
+              .agg(F.collect_list(F.struct("at.place", "anchor", "region", "copies", "members")).alias(places)))
+    # all columns are handed on, under plain names, so that this join and the last one read one shuffle of the texts
+    plain = {text: "text", places: "places"}
+    beside = named.join(wanted, doc)
+    cut = (beside.select(*[F.col(f"`{c}`").alias(plain.get(c, f"_{i}")) for i, c in enumerate(beside.columns)])
+           .mapInArrow(cut_regions(length, anchor),
                        "anchor bigint, region bigint, copies bigint, members bigint, bytes binary"))
     cut = cut.select("anchor", "region", "members", "bytes", F.explode(F.sequence(F.lit(1), "copies")))
     dealt = spans.in_parts(cut, "anchor", "region", PART).select("anchor", "part", "other", "region", "bytes")
     repeated = dealt.mapInArrow(
         compare_regions(length, anchor, PART), "anchor bigint, region bigint, start bigint, end bigint").distinct()
-    removed = (found.join(repeated, ["anchor", "region"]).groupBy(F.col("doc").alias("_doc"))
+    removed = (found.join(repeated, ["anchor", "region"]).groupBy(F.col("doc").alias(doc))
                .agg(F.collect_set(F.struct((F.col("place") + F.col("start")).alias("start"),
-                                           (F.col("place") + F.col("end")).alias("end"))).alias("_found")))
+                                           (F.col("place") + F.col("end")).alias("end"))).alias(spans_found)))
 
     @F.arrow_udf("struct<n_bytes:bigint,removed:array<struct<start:bigint,end:bigint>>,kept:binary>")
     def without(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -256,6 +261,6 @@ def remove_repeats(df: DataFrame, length: int = 400, anchor: int = 128, doc_id:
 
     new = ("n_bytes", "removed", "kept")
     columns = [F.col(f"`{c}`") for c in df.columns if c not in new]
-    return (named.join(removed, "_doc", "left")
-            .select(*columns, without(F.col(text), F.col("_found")).alias("_result"))
-            .select("*", *(f"_result.{c}" for c in new)).drop("_result"))
+    return (named.join(removed, doc, "left")
+            .select(*columns, without(F.col(text), F.col(spans_found)).alias(result))
+            .select("*", *(f"{result}.{c}" for c in new)).drop(result))

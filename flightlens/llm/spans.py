@@ -35,6 +35,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, made longer until none of the ``columns`` has it in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     """A 256-entry table that is True for bytes within the inclusive ranges."""
     table = np.zeros(256, bool)

@@ -62,5 +62,5 @@ def count_by_line(df: DataFrame, rank_file: str, text: str = "text", rule: str =
         offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(flat, fields=list(kind)))
 
-    rest = [c for c in df.columns if c not in {text, *(f.name for f in kind)}]
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in {text, *(f.name for f in kind)}]
     return df.select(*rest, F.inline(sections(F.col(text))))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.llm import decontaminate, lines, ngram_join, queries, repeats, vector_dups
 
@@ -102,7 +103,7 @@ def test_rows_without_or_with_equal_ids(spark):
     rows = spark.createDataFrame([(None, text), (7, text), (7, "other words of the same id"), (9, "other words of the same id")],
                                  "doc_id long, text string")
     got = sorted((str(r.doc_id), r.component_id) for r in ngram_join.similar_groups(rows).collect())
-    assert got == [("7", 7), ("7", 7), ("9", 7), ("None", 7)] or got == [("7", 7), ("7", 7), ("9", 7), ("None", None)]
+    assert got == [("7", 7), ("7", 7), ("9", 7), ("None", None)]
 
 
 def test_common_lines(docs, texts):
@@ -253,6 +254,17 @@ def test_vectors_of_each_length_are_compared(spark, monkeypatch):
     assert got == {i: (1, i % 6) for i in range(12)} | {12: (0, 12), 13: (1, 13), 14: (1, 13), 15: (1, 15), 16: (1, 15)}
 
 
+def test_columns_may_have_any_name(docs):
+    """Columns named as the ones that a step adds for itself, in another case or with a dot, come out as they went in."""
+    extra = ["_lines", "_DOC", "_places", "_found", "_Result", "a.b"]
+    few = docs.where("doc_id < 12").select("doc_id", "text")
+    named = few.select("*", *[F.lit(name).alias(name) for name in extra])
+    for job in (lines.drop_common_lines, repeats.remove_repeats):
+        plain, got = job(few), job(named)
+        assert got.select(plain.columns).orderBy("doc_id").collect() == plain.orderBy("doc_id").collect()
+        assert {tuple(r) for r in got.select([f"`{name}`" for name in extra]).collect()} == {tuple(extra)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert ngram_join.similar_groups(none).collect() == lines.drop_common_lines(none).collect() == []

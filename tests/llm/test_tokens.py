@@ -55,7 +55,14 @@ def test_line_counts_add_up(spark, rows, other, rule):
         own = [r for r in got if r.doc_id == i]
         text = text or ""
         assert "".join(text[r.start:r.end] for r in own) == text
-        assert sum(r.n_tokens for r in own) == len(other.encode_ordinary(text))
+        # every byte of every token votes for its line
+        owner = np.repeat([r.section for r in own], [len(text[r.start:r.end].encode()) for r in own])
+        want, at = [0] * len(own), 0
+        for token in other.encode_ordinary(text):
+            votes = owner[at:at + len(other.decode_single_token_bytes(token))].tolist()
+            want[votes[0] if rule == "first" else max(sorted(set(votes)), key=votes.count)] += 1
+            at += len(votes)
+        assert [r.n_tokens for r in own] == want
 
 
 def test_a_crossing_token_follows_the_rule():
@@ -79,6 +86,13 @@ def test_packed_sequences_hold_every_token_once(spark, rows):
     assert {doc: b"".join(part for _, part in sorted(parts)) for doc, parts in back.items()} == want
 
 
+def test_documents_may_have_text_ids_and_columns_with_dots(spark, rows):
+    named = rows.select(rows.doc_id.cast("string").alias("doc_id"), "text", rows.doc_id.alias("a.b"))
+    packed = packing.pack(bpe.encode(named, queries.rank_file()), capacity=4096, padding=50256).collect()
+    assert {doc for row in packed for doc in row.doc_ids} == {str(i) for i, text in enumerate(TEXTS) if text}
+    assert {r["a.b"] for r in token_counts.count_by_line(named, queries.rank_file()).collect()} == set(range(len(TEXTS)))
+
+
 def test_best_fit_puts_each_piece_where_least_room_is_left():
     lengths = np.array([6, 5, 4, 3, 2])
     assert [sorted(lengths[row].tolist()) for row in packing.place(lengths, 10)] == [[4, 6], [2, 3, 5]]
