@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ def test_words_encode_like_whole_texts(spark):
         assert np.frombuffer(row["ids"], "<u4").tolist() == expected and row["token.ids"] == "kept"
 
 
+def test_accents_and_marks_go_straight_to_the_merges():
+    encoder = word_tokens.WordEncoder(vocabulary())
+    words = ["Été%%%", "plain", "straße!!", "ñandú", "A_", "ÀÿªµÝ", "x" * 300 + "!" * 300]
+    want = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    encoder.tokenizer = SimpleNamespace(model=encoder.tokenizer.model)  # cannot encode whole words
+    ids, sizes = encoder.new_words(words)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_level_makes_squared_counts_smallest():
     chance = random.Random(4)
     levels = P.Levels(16)
