@@ -62,6 +62,28 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, least, top):
     assert found == by_loops(rows, least, top, 80)
 
 
+def test_windows_of_most_texts_are_made_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHOWN", 20)
+    made = spark.sparkContext.accumulator(0)
+    plain = phrases.count_windows
+
+    def counted(batches):
+        for batch in plain(batches):
+            made.add(sum(batch.column(1).to_pylist()))
+            yield batch
+
+    monkeypatch.setattr(phrases, "count_windows", counted)
+    df = spark.range(400).selectExpr("'en' AS lang", "concat('some words ', id % 7, ' and more') AS text")
+    assert phrases.phrase_counts(df, 3).where("words = 0").first()["f"] == 2000
+    assert 2000 <= made.value < 2400
+
+
+def test_beginnings_sort_like_the_strings():
+    texts = sorted(["", "a", "a\x00b", "ab", "é", "x" * 40, "x" * 31 + "y", "b"], key=str.encode)
+    begin = phrases.beginnings(pa.array(texts)).tolist()
+    assert begin == sorted(begin) and begin[:2] == [b"", b"a"]
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
