@@ -86,6 +86,16 @@ def test_packed_sequences_hold_every_token_once(spark, rows):
     assert {doc: b"".join(part for _, part in sorted(parts)) for doc, parts in back.items()} == want
 
 
+def test_texts_are_encoded_and_packed_by_one_worker(spark, rows, sf0001):
+    def both(df):
+        return sorted((bytes(r.token_ids), r.doc_ids) for r in df.collect())
+
+    one = packing.pack(rows, 64, 50256, ids="text", encode=bpe.column_encoder(spark, queries.rank_file()))
+    assert both(one) == both(packing.pack(bpe.encode(rows, queries.rank_file()), 64, 50256))
+    plan = queries.packed_sequences(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_documents_may_have_text_ids_and_columns_with_dots(spark, rows):
     named = rows.select(rows.doc_id.cast("string").alias("doc_id"), "text", rows.doc_id.alias("a.b"))
     packed = packing.pack(bpe.encode(named, queries.rank_file()), capacity=4096, padding=50256).collect()
