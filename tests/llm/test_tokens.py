@@ -2,6 +2,7 @@
 
 import base64
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -48,6 +49,34 @@ def test_blocks_do_not_change_the_ids(monkeypatch, other):
     assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == other.encode_ordinary(text)
 
 
+def test_cuts_within_words_do_not_change_the_ids(other):
+    codec, random = bpe.Codec(other._mergeable_ranks), np.random.default_rng(3)
+    signs = list("aTsédñ÷×Ωß7½.,'!\"(_ \n\t\u0301…") + ["'s", "'ll", "  ", "the", " a"]
+    texts = ["".join(random.choice(signs, 60)) for _ in range(2000)]
+    for ids, text in zip(codec.encode(texts), texts, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == other.encode_ordinary(text)
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow(monkeypatch, other):
+    codec, merged = bpe.Codec(other._mergeable_ranks), []
+    merge = codec.merge
+    monkeypatch.setattr(codec, "merge", lambda parts: merged.extend(parts) or merge(parts))
+    for text in ("so zorblify, zorblify. zorblify", "zorblify! zorblify;", "a zorblify?"):
+        codec.encode([text])
+    assert merged.count(b" zorblify") == 1
+
+
+def test_remembered_words_take_little_memory(other):
+    codec = bpe.Codec(other._mergeable_ranks)
+    words = [f"{chr(97 + i % 26)}q{i:x}z".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(100_000)]
+    tracemalloc.start()
+    try:
+        codec.encode([" ".join(words)])
+        assert tracemalloc.get_traced_memory()[0] < 100 * len(words)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_line_counts_add_up(spark, rows, other, rule):
     got = token_counts.count_by_line(rows, queries.rank_file(), rule=rule).orderBy("doc_id", "section").collect()
