@@ -106,6 +106,14 @@ def test_rows_without_or_with_equal_ids(spark):
     assert got == [("7", 7), ("7", 7), ("9", 7), ("None", None)]
 
 
+def test_the_keys_of_lines_are_worked_out_once(docs, monkeypatch):
+    plans, stored = [], lines.stored
+    monkeypatch.setattr(lines, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString())
+                        or stored(df, name))
+    lines.drop_common_lines(docs)
+    assert plans[0].count("ArrowEvalPython") == 1
+
+
 def test_common_lines(docs, texts):
     def key(line):
         return line.strip(" \t\n\x0b\f\r").translate(LOWER)
