@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -158,6 +159,45 @@ def test_regions_are_compared_in_bounded_runs():
         assert len(got[0]) == 3 and max(map(len, got)) == 5
 
 
+def test_anchors_take_little_memory_whatever_the_texts_hold():
+    letters = np.random.default_rng(5).integers(97, 123, 3_000_000, np.uint8).tobytes().decode()
+    for texts in (pa.array([letters]), pa.array([letters[k:k + 3000] for k in range(0, len(letters), 3000)])):
+        tracemalloc.start()
+        found = tuple(repeats.anchors(texts, 400, 128))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found and peak < 60e6
+
+
+def test_anchors_are_the_same_in_short_stretches(texts, monkeypatch):
+    column = pa.array([*texts.values(), "".join(t or "" for t in texts.values()), None, "ab" * 3000])
+    whole = repeats.anchors(column, 400, 128)
+    assert len(whole[0]) and len(whole[3]) == len(column) + 1
+    for size in (300, 1000):
+        monkeypatch.setattr(repeats, "STRETCH", size)
+        for one, other in zip(repeats.anchors(column, 400, 128), whole, strict=True):
+            assert one.tolist() == other.tolist()
+
+
+def test_compared_regions_do_not_stay_in_memory():
+    rng, held, width = np.random.default_rng(6), [], 672
+
+    def batches():
+        for k in range(10):
+            rows = rng.integers(0, 200, (1000, width), np.uint8)
+            rows[0, 100:600] = 7  # one region of each batch shares 500 bytes with those of the others
+            rows[0, [99, 600]] = k + 10
+            keys = [pa.array(np.full(1000, x)) for x in (1, 0, 0)]
+            yield pa.record_batch([*keys, pa.array(np.arange(1000) + 1000 * k), pa.array([r.tobytes() for r in rows], pa.binary())],
+                                  names=["anchor", "part", "other", "region", "bytes"])
+            held.append(pa.total_allocated_bytes())
+
+    found = [row for batch in repeats.compare_regions(400, 128, 20_000)(batches()) for row in batch.to_pylist()]
+    assert sorted(r["region"] for r in found) == list(range(0, 10_000, 1000))
+    assert {(r["start"], r["end"]) for r in found} == {(100 - 272, 600 - 272)}
+    assert max(held) - held[0] < 3 * 1000 * width
+
+
 @pytest.mark.parametrize("limit", [decontaminate.PATTERNS, 7])
 def test_test_items_are_found(spark, docs, texts, monkeypatch, limit):
     monkeypatch.setattr(decontaminate, "PATTERNS", limit)
