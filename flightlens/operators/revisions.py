archive_repair: match flights once and join only versions without an id

Symptom: archive_repair read the record table 12 times: flights were matched once for the archive and again for the result, and every version was joined back to its flight.
Evidence: On 815,692 record versions (0.08 GB, 3 executors of 2 cores) it read 9,788,304 rows and shuffled 931 MB, most of it whole records that were de-duplicated, then joined by landing number.
Fix: The matched flights are stored and used for both. Versions with an id go straight to the latest-version step; only those without one are joined to their flight. Each count reads just the columns it needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 1049 s, shuffle 9.24 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 3.90 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 537 -> 487 MB; at 6 GB of input CPU 7016 -> 4013 s, shuffle 56.13 -> 26.67 GB, spill 0.00 -> 0.00 GB, read 34.96 -> 23.44 GB, longest task 23 -> 35 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1802 -> 1020 s, shuffle 9.21 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.90 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 537 -> 487 MB.

@@ -129,11 +129,11 @@ def schedule_vs_live(records: DataFrame) -> DataFrame:
                       T.minutes_between("live_planned", "planned").alias("shift_minutes"), "live_cancelled")
 
 
-def shown_versions(records: DataFrame, columns=()) -> DataFrame:
-    """Each landed version once, with its flight key, ``columns`` and the times a board shows for it."""
+def shown_versions(records: DataFrame, columns=(), kinds=("scheduled", "estimated", "actual")) -> DataFrame:
+    """Each landed version once, with its flight key, ``columns`` and the ``kinds`` of times a board shows for it."""
     times = [f for f in TIME_FIELDS if f in records.columns]
     rows = records.select("fetch_seq", *VERSION_KEY, "fetched_at", *columns, *times)
-    shown = [T.side_instant(k).alias(k) for k in ("scheduled", "estimated", "actual")]
+    shown = [T.side_instant(k).alias(k) for k in kinds]
     return distinct_versions(rows.select("fetch_seq", *VERSION_KEY, "fetched_at", *columns, *shown))
 
 
@@ -167,23 +167,24 @@ def match_idless(records: DataFrame) -> DataFrame:
     version, ``versions`` counts all of them and ``idless`` those without an id.
 
     Versions are counted per flight, or per set of alike ones, before anything is joined: no busy key is left.
+    Each part reads only the columns it needs.
     """
     alike = ["airport", "feed", "ident", "scheduled"]
-    rows = shown_versions(records, ["ident"]).withColumn("has_id", T.non_empty("fa_flight_id"))
-    sums = [F.count(F.lit(1)).alias("versions"), F.count_if(~F.col("has_id")).alias("idless"),
-            F.max(F.struct("fetched_at", "fetch_seq")).alias("latest")]
-    matched = T.non_empty("ident") & F.col("scheduled").isNotNull()
-    named = rows.where("has_id").groupBy("airport", "feed", "fa_flight_id").agg(*sums)
-    ids = (rows.where(F.col("has_id") & matched).groupBy(*alike)
-           .agg(F.min("fa_flight_id").alias("only"), F.max("fa_flight_id").alias("other")).where("only = other").select(*alike, "only"))
-    groups = rows.where(~F.col("has_id") & matched).groupBy(*alike).agg(*sums).join(ids, alike, "left")
-    found = groups.where("only IS NOT NULL").select("airport", "feed", F.col("only").alias("fa_flight_id"), "versions", "idless", "latest")
-    flights = named.unionByName(found).groupBy("airport", "feed", "fa_flight_id").agg(
-        F.sum("versions").alias("versions"), F.sum("idless").alias("idless"), F.max("latest").alias("latest"))
-    unknown = F.lit(None).cast("string").alias("fa_flight_id")
-    apart = groups.where("only IS NULL").select("airport", "feed", unknown, "versions", "idless", "latest")
+    has_id, matched = T.non_empty("fa_flight_id"), T.non_empty("ident") & F.col("scheduled").isNotNull()
+    sums = [F.count(F.lit(1)).alias("versions"), F.count_if(~has_id).alias("idless"), F.max(F.struct("fetched_at", "fetch_seq")).alias("latest")]
+    named = distinct_versions(records.where(has_id).select("fetch_seq", *VERSION_KEY, "fetched_at")).groupBy(*VERSION_KEY).agg(*sums)
+    # copies change neither the smallest nor the greatest id
+    ids = (records.where(has_id).select("airport", "feed", "ident", T.side_instant("scheduled").alias("scheduled"), "fa_flight_id")
+           .where(matched).groupBy(*alike).agg(F.min("fa_flight_id").alias("only"), F.max("fa_flight_id").alias("other"))
+           .where("only = other").select(*alike, "only"))
+    idless = shown_versions(records.where(~has_id), ["ident"], ["scheduled"])
+    groups = idless.where(matched).groupBy(*alike).agg(*sums).join(ids, alike, "left").select(
+        "airport", "feed", F.col("only").alias("fa_flight_id"), "versions", "idless", "latest")
+    # groups without an id stay apart by their latest version
+    apart = F.when(F.col("fa_flight_id").isNull(), F.col("latest.fetch_seq")).alias("apart")
+    flights = named.unionByName(groups).groupBy(*VERSION_KEY, apart).agg(
+        F.sum("versions").alias("versions"), F.sum("idless").alias("idless"), F.max("latest").alias("latest")).drop("apart")
     one = F.lit(1).cast("bigint")
-    alone = rows.where(~F.col("has_id") & ~F.coalesce(matched, F.lit(False))).select(
-        "airport", "feed", unknown, one.alias("versions"), one.alias("idless"), F.struct("fetched_at", "fetch_seq").alias("latest"))
-    return flights.unionByName(apart).unionByName(alone).select(
-        "latest.fetch_seq", "airport", "feed", "fa_flight_id", "versions", "idless")
+    alone = idless.where(~matched).select("airport", "feed", F.lit(None).cast("string").alias("fa_flight_id"), one.alias("versions"),
+                                          one.alias("idless"), F.struct("fetched_at", "fetch_seq").alias("latest"))
+    return flights.unionByName(alone).select("latest.fetch_seq", "airport", "feed", "fa_flight_id", "versions", "idless")

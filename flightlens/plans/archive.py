@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions import times as T
 from flightlens.operators import revisions as R
 from flightlens.operators.versions import VERSION_KEY, distinct_versions
 from flightlens.plans import duckdb_sql as Q
 from flightlens.plans.ingest import _PAGES, _json_field
-from flightlens.session import use_utc, work_path
+from flightlens.session import stored, use_utc, work_path
 from flightlens.sources import merge as M
 from flightlens.sources import pages as P
 from flightlens.sources import tables
@@ -76,12 +77,16 @@ ARCHIVE_CHANGES_SQL = (
 
 
 def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions without a flight id given back to their flight; the repaired archive is written."""
+    """Versions without a flight id given back to their flight; the repaired archive is written.
+
+    Versions with an id go into the archive as they are.  Of the others it needs only those that are their flight's latest."""
     use_utc(spark)
     records = tables.flight_records(spark, data_dir)
-    flights = R.match_idless(records)
-    kept = flights.select("fetch_seq", F.col("fa_flight_id").alias("repaired"))
-    rows = distinct_versions(records).join(kept, "fetch_seq").withColumn("fa_flight_id", F.col("repaired")).drop("repaired")
+    flights = stored(R.match_idless(records), "repaired-flights")
+    fields, has_id = records.drop("extra_fields"), T.non_empty("fa_flight_id")
+    latest = flights.where("idless > 0").select("fetch_seq", "fa_flight_id")
+    repaired = distinct_versions(fields.where(~has_id)).drop("fa_flight_id").join(latest, "fetch_seq")
+    rows = fields.where(has_id).unionByName(repaired)
     M.start(spark, work_path(spark, "repaired-archive"), M.record_versions(rows, M.RECORD_COLUMNS))
     return flights
 

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from flightlens.operators import revisions, sync
-from flightlens.plans import ingest, synced
+from flightlens.plans import archive, ingest, synced
 from flightlens.schemas import COVERAGE, FETCH_PAGES, FETCH_REQUESTS, FLIGHT_RECORDS
 from flightlens.session import work_path
 from flightlens.sources import merge as M
@@ -146,6 +146,24 @@ def test_idless_versions_join_their_only_flight_and_all_are_counted(spark):
     assert found == {(2, "a", 2, 1), (3, "b", 1, 0), (4, "c", 1, 0), (6, None, 2, 2), (7, None, 1, 1), (8, None, 1, 1)}
 
 
+def test_repaired_archive_holds_the_latest_version_of_each_flight(spark, tmp_path, monkeypatch):
+    time = {"scheduled_in": "2025-04-02T10:00:00Z", "ident": "X"}
+    rows = [flight(1, at(1), flight_id="a", **time), flight(2, at(2), flight_id="", **time), flight(2, at(2), flight_id="", **time),
+            flight(3, at(0), **time), flight(4, at(3), flight_id="b", ident=None), flight(4, at(3), flight_id="b", ident=None),
+            flight(5, at(2), flight_id="b", ident=""), flight(6, at(1), flight_id="", ident=None), flight(7, at(1), **time | {"ident": "Y"}),
+            flight(8, at(2), **time | {"ident": "Y"}), flight(9, at(1), flight_id="c", **time | {"ident": "Z"}), flight(10, at(0), **time | {"ident": "Z"})]
+    spark.createDataFrame(rows, FLIGHT_RECORDS).write.parquet(str(tmp_path / "flight_records.parquet"))
+    monkeypatch.setattr(archive, "work_path", lambda spark, name: str(tmp_path / name))
+    flights = archive.archive_repair(spark, str(tmp_path))
+    expected = {(2, "a", 3, 2), (4, "b", 2, 0), (6, None, 1, 1), (8, None, 2, 2), (9, "c", 2, 1)}
+    assert Counter((r.fetch_seq, r.fa_flight_id, r.versions, r.idless) for r in flights.collect()) == Counter(expected)
+    like = M.page_versions(spark.createDataFrame([], FETCH_PAGES), M.RECORD_COLUMNS)
+    stored = M.read(spark, str(tmp_path / "repaired-archive"), like).collect()
+    assert Counter((r.seq, r.fa_flight_id) for r in stored) == Counter(e[:2] for e in expected)
+    # the flights are matched once, for the archive and the result
+    assert not any("flight_records" in file for file in flights.inputFiles())
+
+
 def test_alerts_survive_restarts_replays_and_late_pages(spark, tmp_path):
     cancelled = {"fa_flight_id": "a", "status": "Cancelled", "ident": "late"}
     batches = [[page(3, at(3), cancelled, {"fa_flight_id": "b", "diverted": True})], [page(3, at(3), cancelled)],
