@@ -112,14 +112,14 @@ def merge_rank(of: str = "") -> Column:
 def merge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The versions of ``new`` that a merge adds to the latest versions ``old``, each with the version it replaces.
 
-    Both have the merge columns, ``source`` included, and the same others.  The replaced version is the struct
-    ``old``, null if the flight (or a version without a flight id) is new.  What is already there, or older,
+    Both have the merge columns, ``source`` included.  The replaced version is the struct ``old`` with the columns
+    that ``old`` has, null if the flight (or a version without a flight id) is new.  What is already there, or older,
     is left out, so the same rows merged again change nothing.  Each side has a flight once: no key is hot.
     """
     columns = new.columns
     named = F.col("fa_flight_id").isNotNull()
     latest = newest_of(new.where(named), VERSION_KEY, [merge_rank()])
-    stored = old.where(named).select(*VERSION_KEY, F.struct(*columns).alias("old"))
+    stored = old.where(named).select(*VERSION_KEY, F.struct(*old.columns).alias("old"))
     pairs = latest.join(stored, [*VERSION_KEY], "left").select(*columns, "old")
     changed = pairs.where(F.col("old").isNull() | (merge_rank() > merge_rank("old")))
     known = old.where(~named).select("source", "seq", "position")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from flightlens.functions import display as D
 from flightlens.functions import times as T
 from flightlens.operators import boards as B
 from flightlens.operators import routes as RT
-from flightlens.operators.common import Instant, join_dimension
+from flightlens.operators.common import Instant, join_dimension, to_instant
 from flightlens.plans import duckdb_sql as Q
 from flightlens.schemas import AIRPORT_DIM, FLIGHT_RECORDS
 from flightlens.session import stored, use_utc, work_path
@@ -21,16 +24,18 @@ from flightlens.sources import store, tables
 SYNCED_AS_OF = "2025-04-14T00:00:00Z"
 
 
-def synced_records(spark: SparkSession, base: str, records: DataFrame, pages: DataFrame) -> DataFrame:
+def synced_records(spark: SparkSession, base: str, records: DataFrame, pages: DataFrame,
+                   dates: Sequence[str] | None = None) -> DataFrame:
     """The archive under ``base``, which starts from ``records``, after ``pages`` were merged into it.
 
-    Rows have the columns of the record table; the landing numbers of page records lie above those of records."""
+    Rows have the columns of the record table; the landing numbers of page records lie above those of records.
+    With ``dates``, only flights of these event dates are read back."""
     if store.latest_committed(spark, base) is None:
         M.start(spark, base, M.record_versions(records, M.RECORD_COLUMNS))
     new = M.page_versions(P.distinct_pages(pages), M.RECORD_COLUMNS)
     M.merge(spark, base, new)
     number = F.when(F.col("source") == "pages", P.landing_number(F.col("seq"), F.col("position"))).otherwise(F.col("seq"))
-    rows = M.read(spark, base, new).withColumns({"fetch_seq": number, "extra_fields": F.lit(None).cast("string")})
+    rows = M.read(spark, base, new, dates).withColumns({"fetch_seq": number, "extra_fields": F.lit(None).cast("string")})
     return rows.select(*FLIGHT_RECORDS.fieldNames())
 
 
@@ -84,7 +89,9 @@ def synced_history_routes(spark: SparkSession, data_dir: str, now: Instant = SYN
     """Each hub's history routes from the archive with the newest pages merged in."""
     use_utc(spark)
     base = work_path(spark, "synced")
-    records = synced_records(spark, f"{base}/archive", tables.flight_records(spark, data_dir), tables.fetch_pages(spark, data_dir))
+    today = to_instant(now).date()
+    dates = [str(today - dt.timedelta(days=d)) for d in range(B.HISTORY_DAYS_SHOWN + 1)]
+    records = synced_records(spark, f"{base}/archive", tables.flight_records(spark, data_dir), tables.fetch_pages(spark, data_dir), dates)
     return history_routes(spark, f"{base}/airports", records, tables.hubs(spark, data_dir), tables.airport_dim(spark, data_dir),
                           tables.airport_catalogue(spark, data_dir), now)
 

@@ -177,6 +177,23 @@ def test_alerts_survive_restarts_replays_and_late_pages(spark, tmp_path):
     assert {(r.fa_flight_id, r.alert, r.alerted_at.day, r.ident) for r in alerts} == {("a", "cancelled", 2, "first"), ("b", "diverted", 4, None)}
 
 
+def test_merge_compares_narrow_rows_and_reads_back_only_the_dates_asked_for(spark):
+    base = work_path(spark, "synced-test")
+    records = spark.createDataFrame([flight(1, at(1), 0, "a", registration="N1"), flight(2, at(1), 1, "b", registration="N2"),
+                                     flight(3, at(1), 1), flight(4, at(1), None, "d")], FLIGHT_RECORDS)
+    # flight a moves to the next day
+    pages = spark.createDataFrame([page(9, at(5), {"fa_flight_id": "a", "actual_in": "2025-04-02T12:00:00Z", "registration": "N3"})], FETCH_PAGES)
+    rows = synced.synced_records(spark, base, records, pages, ["2025-04-02", "2025-04-03"])
+    assert {(r.fa_flight_id, r.registration) for r in rows.collect()} == {("a", "N3"), ("b", "N2"), (None, None)}
+    assert all("_slice=2025-04-02" in file for file in rows.inputFiles())
+    later = spark.createDataFrame([page(10, at(6), {"fa_flight_id": "b", "status": "Landed"})], FETCH_PAGES)
+    change, = M.merge(spark, base, M.page_versions(later, M.RECORD_COLUMNS)).collect()
+    assert change.status == "Landed" and change.old.seq == 2 and "registration" not in change.old
+    assert synced.synced_records(spark, base, records, later).count() == 4
+    # rows are dealt out by date without a sort for range bounds
+    assert "rangepartitioning" not in M.by_date(records.withColumn("event_date", F.to_date("fetched_at")))._jdf.queryExecution().toString()
+
+
 def test_second_report_finds_new_airports_in_the_dimension(spark, sf0001):
     from flightlens.sources import tables
     base = work_path(spark, "routes-test")
